@@ -1,0 +1,18 @@
+"""Plain-SQL statements of the queries, one ``<query>.sql`` file each in this package.
+
+Each statement reads the landed tables as views named after them and states
+what its query returns, independently of the DataFrame plan; the test suite
+runs both and compares.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_statements() -> dict[str, str]:
+    found = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            found[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(found.items()))
