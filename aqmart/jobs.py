@@ -104,14 +104,14 @@ def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
     outcomes = payload.run_outcomes(parsed).checkpoint(eager=True)
 
     rejects = payload.payload_rejects(parsed).withColumn("batch", F.col("run_id"))
-    wh.write(rejects, "rejects", mode="overwrite")
+    wh.write(rejects, "rejects", only_touched=True)
 
     landed = payload.landed_rows(parsed, outcomes).withColumn("batch", F.col("run_id"))
-    wh.write(landed, "landing_log", mode="overwrite")
+    wh.write(landed, "landing_log", only_touched=True)
 
     ledger = staging.run_ledger_state(ledger_events(tables, wh))
     events = _status_events(outcomes, ledger, responses, now).checkpoint(eager=True)
-    wh.write(events, "run_ledger", mode="overwrite")
+    wh.write(events, "run_ledger", only_touched=True)
 
     rebuild_raw(tables, wh)
     return outcomes.select("run_id", "status", "rows_received", "sensors_polled")
@@ -168,7 +168,7 @@ def _record_failure(tables: Tables, wh: Warehouse, now: dt.datetime, error: Exce
         F.lit(f"{type(error).__name__}: {error}"[:1000]).alias("message"),
     )
     events = _status_events(outcomes, ledger, responses, now).checkpoint(eager=True)
-    wh.write(events, "run_ledger", mode="overwrite")
+    wh.write(events, "run_ledger", only_touched=True)
 
 
 def run_all(

@@ -91,7 +91,7 @@ def daily_mean(fact: DataFrame) -> DataFrame:
             "daily_value",
             F.when(
                 F.col("value_count") > 0,
-                (F.col("value_sum") / F.col("value_count")).cast("double"),
+                F.col("value_sum").cast("double") / F.col("value_count"),
             ),
         )
         .select(

@@ -100,7 +100,7 @@ def dashboard_kpis(fact: DataFrame, verdicts: DataFrame) -> DataFrame:
     total = verdicts.agg(F.sum("no_of_exceedances").cast("bigint").alias("total_exceedances"))
     return readings.crossJoin(total).select(
         F.col("readings").cast("bigint"),
-        F.when(F.col("readings") > 0, (F.col("_sum") / F.col("readings")).cast("double")).alias(
+        F.when(F.col("readings") > 0, F.col("_sum").cast("double") / F.col("readings")).alias(
             "mean_value"
         ),
         "total_exceedances",
@@ -124,7 +124,7 @@ def pollutant_trend(fact: DataFrame, grain: str = "day") -> DataFrame:
         .select(
             "parameter_name",
             "day",
-            (F.col("_sum") / F.col("readings")).cast("double").alias("mean_value"),
+            (F.col("_sum").cast("double") / F.col("readings")).alias("mean_value"),
             F.col("readings").cast("bigint"),
         )
     )
@@ -142,7 +142,7 @@ def city_pollutant_means(fact: DataFrame, sites: DataFrame) -> DataFrame:
         "location_id",
         "location_name",
         "parameter_name",
-        (F.col("_sum") / F.col("readings")).cast("double").alias("mean_value"),
+        (F.col("_sum").cast("double") / F.col("readings")).alias("mean_value"),
         F.col("readings").cast("bigint"),
     )
 
@@ -158,7 +158,7 @@ def diurnal_profile(fact: DataFrame, sites: DataFrame, parameter: str = "no2") -
         .select(
             "location_id",
             F.col("local_hour").cast("int"),
-            (F.col("_sum") / F.col("readings")).cast("double").alias("mean_value"),
+            (F.col("_sum").cast("double") / F.col("readings")).alias("mean_value"),
             F.col("readings").cast("bigint"),
         )
     )

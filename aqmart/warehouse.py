@@ -101,11 +101,18 @@ class Warehouse:
         _, schema, _, _ = TABLES[name]
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def write(self, df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-        """Write ``df`` (with any partition columns already added) and return the table."""
+    def write(self, df: DataFrame, name: str, only_touched: bool = False) -> DataFrame:
+        """Replace the table by ``df`` (partition columns already added) and return it.
+
+        With ``only_touched`` only the partitions present in ``df`` are
+        replaced and all others kept, which is how batches are appended
+        idempotently and how incremental runs rewrite what they touched.
+        """
         _, schema, partitions, _ = TABLES[name]
         shaped = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = shaped.write.mode(mode)
+        writer = shaped.write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic" if only_touched else "static"
+        )
         if partitions:
             writer = writer.partitionBy(*partitions)
         writer.parquet(self.path(name))
@@ -114,7 +121,11 @@ class Warehouse:
     def create_empty(self, name: str) -> DataFrame:
         """(Re)create a table with its schema and no rows."""
         _, schema, partitions, _ = TABLES[name]
-        writer = self.spark.createDataFrame([], schema).write.mode("overwrite")
+        writer = (
+            self.spark.createDataFrame([], schema)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+        )
         if partitions:
             writer = writer.partitionBy(*partitions)
         writer.parquet(self.path(name))
