@@ -157,6 +157,20 @@ DAILY_STATS = _struct(
     ("computed_at", TimestampType(), True),
 )
 
+VERDICTS = _struct(
+    ("location_id", StringType(), True),
+    ("location_name", StringType(), True),
+    ("parameter_name", StringType(), True),
+    ("parameter_display_name", StringType(), True),
+    ("unit", StringType(), True),
+    ("limit_value", LIMIT, True),
+    ("averaging_period", StringType(), True),
+    ("year", IntegerType(), True),
+    ("no_of_exceedances", LongType(), True),
+    ("allowed_exceedances_per_year", IntegerType(), True),
+    ("result", StringType(), True),
+)
+
 TEST_RESULTS = _struct(
     ("test_run_at", TimestampType(), True),
     ("test_name", StringType(), True),

@@ -64,6 +64,20 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
         schemas.DAILY_STATS.fieldNames(),
     ),
     "test_results": ("quality", schemas.TEST_RESULTS, [], schemas.TEST_RESULTS.fieldNames()),
+    # Maintained by the streaming jobs: one partition per local day, and one
+    # per (UTC year, station), so a micro-batch rewrites only what it touched.
+    "daily_stats_by_day": (
+        "mart",
+        schemas.DAILY_STATS,
+        ["measure_date"],
+        [c for c in schemas.DAILY_STATS.fieldNames() if c != "computed_at"],
+    ),
+    "limit_exceedances": (
+        "mart",
+        schemas.VERDICTS,
+        ["year", "location_id"],
+        schemas.VERDICTS.fieldNames(),
+    ),
 }
 
 EMPTIED_BY_RESET = [
