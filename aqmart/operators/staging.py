@@ -60,21 +60,17 @@ def raw_upsert(deliveries: DataFrame) -> DataFrame:
     """One row per (sensor_id, period_from): the latest delivery's values, the first run's id.
 
     A single hash-partitioned aggregation on the reading key; the partial
-    aggregate on the map side folds re-deliveries before the shuffle. Exact
-    repeated rows and replays of merged deliveries change nothing. Every
-    sensor and run counts, whatever the sensor table or run status says.
+    aggregate on the map side folds re-deliveries before the shuffle. Each
+    revised column is its own ``max_by`` over the arrival order, so a query
+    that needs only some of them makes Catalyst drop the others and prune
+    them from the scan. Exact repeated rows and replays of merged deliveries
+    change nothing. Every sensor and run counts, whatever the sensor table or
+    run status says.
     """
-    latest = F.max(F.struct(arrival_order().alias("o"), F.struct(*REVISED_COLUMNS).alias("v")))
-    first = F.min(arrival_order())
-    merged = deliveries.groupBy(*RAW_KEY).agg(latest.alias("_latest"), first.alias("_first"))
-    return merged.select(
-        "sensor_id",
-        "period_from",
-        *[F.col(f"_latest.v.{c}").alias(c) for c in REVISED_COLUMNS[:5]],
-        F.col("_first.run_id").alias("run_id"),
-        F.col("_latest.v.fetched_at").alias("fetched_at"),
-        F.col("_latest.v.source_url").alias("source_url"),
-    )
+    order = arrival_order()
+    latest = [F.max_by(c, order).alias(c) for c in REVISED_COLUMNS]
+    first_run = F.min(order).getField("run_id").alias("run_id")
+    return deliveries.groupBy(*RAW_KEY).agg(*latest, first_run).select(*RAW_COLUMNS)
 
 
 def first_arrivals(deliveries: DataFrame) -> DataFrame:
