@@ -59,18 +59,22 @@ def arrival_order() -> F.Column:
 def raw_upsert(deliveries: DataFrame) -> DataFrame:
     """One row per (sensor_id, period_from): the latest delivery's values, the first run's id.
 
-    A single hash-partitioned aggregation on the reading key; the partial
-    aggregate on the map side folds re-deliveries before the shuffle. Each
-    revised column is its own ``max_by`` over the arrival order, so a query
-    that needs only some of them makes Catalyst drop the others and prune
-    them from the scan. Exact repeated rows and replays of merged deliveries
-    change nothing. Every sensor and run counts, whatever the sensor table or
-    run status says.
+    Deliveries are hash-partitioned on the reading key and merged after the
+    shuffle. Re-deliveries of one reading arrive hours apart and so lie in
+    different input files, which makes a map-side combine nearly useless
+    while it would cost a sort of every input split; partitioning first
+    spreads the merge over all shuffle partitions instead. Each revised
+    column is its own ``max_by`` over the arrival order, so a query that
+    needs only some of them makes Catalyst drop the others and prune them
+    from the scan. Exact repeated rows and replays of merged deliveries
+    change nothing. Every sensor and run counts, whatever the sensor table
+    or run status says.
     """
     order = arrival_order()
     latest = [F.max_by(c, order).alias(c) for c in REVISED_COLUMNS]
     first_run = F.min(order).getField("run_id").alias("run_id")
-    return deliveries.groupBy(*RAW_KEY).agg(*latest, first_run).select(*RAW_COLUMNS)
+    keyed = deliveries.repartition(*RAW_KEY)
+    return keyed.groupBy(*RAW_KEY).agg(*latest, first_run).select(*RAW_COLUMNS)
 
 
 def first_arrivals(deliveries: DataFrame) -> DataFrame:

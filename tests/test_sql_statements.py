@@ -25,7 +25,7 @@ STATEMENTS = oracle_statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     df = plan_for(name)(spark, folder)
