@@ -95,9 +95,12 @@ def first_arrivals(deliveries: DataFrame) -> DataFrame:
     )
 
 
-_STATUS_RANK = F.when(F.col("status") == "error", 3).when(F.col("status") == "success", 2).when(
-    F.col("status") == "running", 1
-).otherwise(0)
+def _status_rank() -> F.Column:
+    """Tie-break between events at the same instant: error, then success, then running."""
+    status = F.col("status")
+    return (
+        F.when(status == "error", 3).when(status == "success", 2).when(status == "running", 1).otherwise(0)
+    )
 
 
 def run_ledger_state(events: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def run_ledger_state(events: DataFrame) -> DataFrame:
     latest = F.max(
         F.struct(
             F.col("event_at"),
-            _STATUS_RANK.alias("rank"),
+            _status_rank().alias("rank"),
             F.struct(
                 "status", "fetched_at", "datetime_from", "datetime_to", "source_name", "message"
             ).alias("v"),
