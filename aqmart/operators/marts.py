@@ -130,12 +130,19 @@ def daily_stats_labeled(daily: DataFrame, sites: DataFrame, pollutants: DataFram
 
 
 def mart_summary(fact: DataFrame, daily: DataFrame, today: dt.date) -> DataFrame:
-    """Fact row count and the summed measurement count of today's daily rows (null if none)."""
-    fact_rows = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    today_rows = daily.filter(F.col("measure_date") == F.lit(today)).agg(
-        F.sum("measurement_count").cast("bigint").alias("today_measurements")
+    """Fact row count and the summed measurement count of today's daily rows (null if none).
+
+    Both totals come from one global aggregation over the two inputs stacked,
+    each contributing only to its own total.
+    """
+    fact_side = fact.select(F.lit(1).alias("_fact"), F.lit(None).cast("bigint").alias("_today"))
+    daily_side = daily.filter(F.col("measure_date") == F.lit(today)).select(
+        F.lit(0).alias("_fact"), F.col("measurement_count").cast("bigint").alias("_today")
     )
-    return fact_rows.crossJoin(today_rows)
+    return fact_side.unionByName(daily_side).agg(
+        F.sum("_fact").cast("bigint").alias("fact_rows"),
+        F.sum("_today").cast("bigint").alias("today_measurements"),
+    ).select(F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"), "today_measurements")
 
 
 def daily_extreme_times(fact: DataFrame, sites: DataFrame) -> DataFrame:

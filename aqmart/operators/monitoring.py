@@ -28,7 +28,9 @@ def revision_audit(deliveries: DataFrame) -> DataFrame:
     value. Two aggregations on the reading key, no per-key collections.
     """
     order = F.struct("fetched_at", "result_index", "run_id")
-    versions = deliveries.groupBy(*RAW_KEY, "value", "has_flags", "percent_complete").agg(
+    # Partitioned once on the reading key, both aggregations run without a further shuffle.
+    keyed = deliveries.repartition(*RAW_KEY)
+    versions = keyed.groupBy(*RAW_KEY, "value", "has_flags", "percent_complete").agg(
         F.min(order).alias("_first"), F.max(order).alias("_last")
     )
     payload = F.struct("value", "has_flags")
@@ -115,6 +117,7 @@ def runs_without_new_data(deliveries: DataFrame, ledger: DataFrame) -> DataFrame
     bringing = first_arrivals(deliveries).select(F.col("first_run_id").alias("run_id")).distinct()
     row_counts = (
         deliveries.select("run_id", "delivery_id")
+        .repartition("run_id")
         .distinct()
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -173,8 +176,11 @@ PAGE_LIMIT = 1000
 
 def page_truncation(deliveries: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
     """Responses that returned a full page, so part of their window was never fetched."""
-    per_delivery = deliveries.groupBy("run_id", "sensor_id", "delivery_id").agg(
-        F.max("period_to").alias("period_to"), F.max("fetched_at").alias("fetched_at")
+    # A response holds at most one page, so partitioning by response has no hot key.
+    per_delivery = (
+        deliveries.repartition("run_id", "sensor_id")
+        .groupBy("run_id", "sensor_id", "delivery_id")
+        .agg(F.max("period_to").alias("period_to"), F.max("fetched_at").alias("fetched_at"))
     )
     return (
         per_delivery.groupBy("run_id", "sensor_id")

@@ -90,20 +90,35 @@ def quality_listing(report: DataFrame) -> DataFrame:
 
 
 def dashboard_kpis(fact: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Readings with a value, their mean, total exceedances, first and last reading time."""
-    readings = fact.agg(
+    """Readings with a value, their mean, total exceedances, first and last reading time.
+
+    The fact and the verdicts are stacked and reduced by one global
+    aggregation, each side feeding only its own figures.
+    """
+    null = F.lit(None)
+    fact_side = fact.select(
+        F.col("value"),
+        F.col("period_from"),
+        null.cast("bigint").alias("_exceedances"),
+    )
+    verdict_side = verdicts.select(
+        null.cast(fact.schema["value"].dataType).alias("value"),
+        null.cast("timestamp").alias("period_from"),
+        F.col("no_of_exceedances").cast("bigint").alias("_exceedances"),
+    )
+    totals = fact_side.unionByName(verdict_side).agg(
         F.count("value").alias("readings"),
         F.sum("value").alias("_sum"),
+        F.sum("_exceedances").alias("total_exceedances"),
         F.min("period_from").alias("first_reading"),
         F.max("period_from").alias("last_reading"),
     )
-    total = verdicts.agg(F.sum("no_of_exceedances").cast("bigint").alias("total_exceedances"))
-    return readings.crossJoin(total).select(
+    return totals.select(
         F.col("readings").cast("bigint"),
         F.when(F.col("readings") > 0, F.col("_sum").cast("double") / F.col("readings")).alias(
             "mean_value"
         ),
-        "total_exceedances",
+        F.col("total_exceedances").cast("bigint"),
         "first_reading",
         "last_reading",
     )

@@ -155,8 +155,12 @@ def load_summary(deliveries: DataFrame) -> DataFrame:
     Exact repeats from a retried write (same ``delivery_id``) count once; a
     period sent twice in one response counts twice.
     """
-    per_delivery = deliveries.groupBy("run_id", "sensor_id", "delivery_id").agg(
-        F.min("period_from").alias("period_from")
+    # A response holds at most one page, so partitioning by response has no hot
+    # key, and the per-delivery and per-response aggregations share one shuffle.
+    per_delivery = (
+        deliveries.repartition("run_id", "sensor_id")
+        .groupBy("run_id", "sensor_id", "delivery_id")
+        .agg(F.min("period_from").alias("period_from"))
     )
     per_response = per_delivery.groupBy("run_id", "sensor_id").agg(
         F.count(F.lit(1)).alias("rows_received"),
