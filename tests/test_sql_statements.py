@@ -14,8 +14,9 @@ PLAN_MODULES = ["compliance", "jobs", "marts", "monitoring", "quality", "reports
 
 def plan_for(name: str):
     # Plans that write their table come first, as they are what users run.
-    for module in ["jobs"] + [m for m in PLAN_MODULES if m != "jobs"]:
-        mod = importlib.import_module(f"aqmart.plans.{module}")
+    modules = [f"aqmart.plans.{m}" for m in ["jobs"] + [m for m in PLAN_MODULES if m != "jobs"]]
+    for module in modules + ["aqmart.streaming.incremental"]:
+        mod = importlib.import_module(module)
         if hasattr(mod, name):
             return getattr(mod, name)
     raise LookupError(name)
