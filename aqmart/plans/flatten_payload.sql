@@ -30,8 +30,8 @@ verdict AS (
     SELECT p.response_id, p.run_id, p.sensor_id,
            CASE WHEN p.http_status <> 200 THEN 'http_error'
                 WHEN p.j IS NULL THEN 'not_json'
-                WHEN bool_or(t.period_from IS NULL OR t.period_to IS NULL) THEN 'missing_period'
-                WHEN bool_or(t.has_value AND t.value IS NULL) THEN 'value_overflow'
+                WHEN bool_or(t.response_id IS NOT NULL AND (t.period_from IS NULL OR t.period_to IS NULL)) THEN 'missing_period'
+                WHEN bool_or(t.response_id IS NOT NULL AND t.has_value AND t.value IS NULL) THEN 'value_overflow'
            END AS reason
     FROM parsed p
     LEFT JOIN typed t ON t.response_id = p.response_id

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
@@ -26,7 +27,7 @@ STATEMENTS = oracle_statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", os.environ.get("AQMART_TEST_SCALES", "sf0.01,odd").split(","))
 def test_query_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     df = plan_for(name)(spark, folder)
