@@ -83,8 +83,8 @@ def location_listing(sites: DataFrame) -> DataFrame:
 
 
 def quality_listing(report: DataFrame) -> DataFrame:
-    """Check results by check name; the report has one row per check."""
-    return ranked(report, [F.asc("test_name")], n=1000).select(
+    """Check results by check name."""
+    return ranked(report, [F.asc("test_name"), F.asc("test_run_at")]).select(
         "rank_no", "test_name", "status", "failed_rows", "message"
     )
 

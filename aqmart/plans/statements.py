@@ -13,7 +13,7 @@ from importlib import resources
 PACKAGES = ("aqmart.plans", "aqmart.streaming")
 
 
-def oracle_statements() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     found = {}
     for package in PACKAGES:
         for entry in resources.files(package).iterdir():

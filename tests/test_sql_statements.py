@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from aqmart.plans.oracle import oracle_statements
+from aqmart.plans.statements import sql_statements
 from tests.conftest import assert_same_rows, data_dir, duck
 
 PLAN_MODULES = ["compliance", "jobs", "marts", "monitoring", "quality", "reports", "sources", "staging"]
@@ -23,7 +23,7 @@ def plan_for(name: str):
     raise LookupError(name)
 
 
-STATEMENTS = oracle_statements()
+STATEMENTS = sql_statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
