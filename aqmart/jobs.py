@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aqmart.operators import compliance, marts, quality, staging
 from aqmart.sources import payload
 from aqmart.sources.tables import Tables
-from aqmart.warehouse import DIMENSIONS, EMPTIED_BY_RESET, Warehouse, utc_month
+from aqmart.warehouse import DIMENSIONS, EMPTIED_BY_RESET, Warehouse, in_months, utc_month
 
 
 class QualityGateFailed(RuntimeError):
@@ -58,10 +58,20 @@ def delivery_log(tables: Tables, wh: Warehouse) -> DataFrame:
     return log
 
 
-def rebuild_raw(tables: Tables, wh: Warehouse) -> DataFrame:
-    """Rewrite the raw staging table from the full delivery log."""
-    raw = staging.raw_upsert(delivery_log(tables, wh)).withColumn("month", utc_month("period_from"))
-    return wh.write(raw, "raw_readings")
+def rebuild_raw(tables: Tables, wh: Warehouse, months: list[str] | None = None) -> DataFrame:
+    """Rewrite the raw staging table from the delivery log.
+
+    With ``months`` (``yyyy-MM``, UTC) only those month partitions are
+    merged again and replaced; every other month is kept as stored. Without,
+    the whole table is rebuilt.
+    """
+    log = delivery_log(tables, wh)
+    if months is not None:
+        if not months:
+            return wh.read("raw_readings")
+        log = log.filter(in_months("period_from", months))
+    raw = staging.raw_upsert(log).withColumn("month", utc_month("period_from"))
+    return wh.write(raw, "raw_readings", only_touched=months is not None)
 
 
 def _status_events(outcomes: DataFrame, ledger: DataFrame, responses: DataFrame, now: dt.datetime) -> DataFrame:
@@ -96,8 +106,9 @@ def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
     recorded as ``error`` and lands nothing. Other runs land every element in
     the landing log (one partition per run, so a replay replaces it), the
     ledger gets a closing event per run, rejected responses are quarantined,
-    and the raw table is rebuilt from the whole delivery log. Returns one row
-    per run: status, rows landed, responses polled.
+    and the raw table is merged again only for the UTC months that received
+    landed readings (all of it on a first load). Returns one row per run:
+    status, rows landed, responses polled.
     """
     responses = tables.api_responses
     parsed = payload.parse_responses(responses)
@@ -113,7 +124,18 @@ def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
     events = _status_events(outcomes, ledger, responses, now).checkpoint(eager=True)
     wh.write(events, "run_ledger", only_touched=True)
 
-    rebuild_raw(tables, wh)
+    if wh.exists("raw_readings"):
+        # Only the UTC months holding newly landed readings change.
+        runs = [r["run_id"] for r in outcomes.select("run_id").collect()]
+        touched = (
+            wh.read_stored("landing_log")
+            .filter(F.col("batch").isin(runs))
+            .select(utc_month("period_from").alias("m"))
+            .distinct()
+        )
+        rebuild_raw(tables, wh, sorted(r["m"] for r in touched.collect()))
+    else:
+        rebuild_raw(tables, wh)
     return outcomes.select("run_id", "status", "rows_received", "sensors_polled")
 
 

@@ -5,10 +5,17 @@ partitioned by UTC month (readings) or local month (daily statistics), so an
 incremental run rewrites only the partitions it touched (dynamic partition
 overwrite) and readers prune the rest. Append-only logs are partitioned by
 the batch that wrote them, which makes rewriting a batch idempotent.
+
+A partitioned write is first rebalanced on its partition columns: adaptive
+execution then sizes the files of each partition from the data instead of
+every task writing one small file into every partition it happens to hold.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -95,6 +102,16 @@ def utc_month(ts: str) -> F.Column:
     return F.date_format(F.col(ts), "yyyy-MM")
 
 
+def in_months(ts: str, months: list[str]) -> F.Column:
+    """``ts`` falls in one of the ``yyyy-MM`` UTC months; written as ranges so scans can prune."""
+    conditions = []
+    for month in months:
+        start = dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=dt.timezone.utc)
+        end = (start + dt.timedelta(days=32)).replace(day=1)
+        conditions.append((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+    return reduce(lambda a, b: a | b, conditions)
+
+
 class Warehouse:
     """Paths, reads and writes of the layered tables under ``root``."""
 
@@ -124,6 +141,8 @@ class Warehouse:
         """
         _, schema, partitions, _ = TABLES[name]
         shaped = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if partitions:
+            shaped = shaped.hint("rebalance", *partitions)
         writer = shaped.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic" if only_touched else "static"
         )
