@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aqmart.operators import compliance, marts, quality, staging
 from aqmart.sources import payload
 from aqmart.sources.tables import Tables
-from aqmart.warehouse import DIMENSIONS, EMPTIED_BY_RESET, Warehouse, in_months, utc_month
+from aqmart.warehouse import DIMENSIONS, EMPTIED_BY_RESET, Warehouse, in_days, utc_day, utc_month
 
 
 class QualityGateFailed(RuntimeError):
@@ -50,28 +50,31 @@ def ledger_events(tables: Tables, wh: Warehouse) -> DataFrame:
     return events
 
 
-def delivery_log(tables: Tables, wh: Warehouse) -> DataFrame:
-    """The collectors' deliveries plus every row this warehouse landed."""
+def delivery_log(tables: Tables, wh: Warehouse, days: list[str] | None = None) -> DataFrame:
+    """The collectors' deliveries plus every row this warehouse landed.
+
+    With ``days`` (``yyyy-MM-dd``, UTC) only readings on those days, and only
+    their months of the landing log are read.
+    """
     log = tables.reading_deliveries
+    if days is not None:
+        log = log.filter(in_days("period_from", days))
     if wh.exists("landing_log"):
-        log = log.unionByName(wh.read("landing_log"))
+        log = log.unionByName(wh.read_landed(days))
     return log
 
 
-def rebuild_raw(tables: Tables, wh: Warehouse, months: list[str] | None = None) -> DataFrame:
+def rebuild_raw(tables: Tables, wh: Warehouse, days: list[str] | None = None) -> DataFrame:
     """Rewrite the raw staging table from the delivery log.
 
-    With ``months`` (``yyyy-MM``, UTC) only those month partitions are
-    merged again and replaced; every other month is kept as stored. Without,
-    the whole table is rebuilt.
+    With ``days`` (``yyyy-MM-dd``, UTC) only those day partitions are merged
+    again and replaced; every other day is kept as stored. Without, the whole
+    table is rebuilt.
     """
-    log = delivery_log(tables, wh)
-    if months is not None:
-        if not months:
-            return wh.read("raw_readings")
-        log = log.filter(in_months("period_from", months))
-    raw = staging.raw_upsert(log).withColumn("month", utc_month("period_from"))
-    return wh.write(raw, "raw_readings", only_touched=months is not None)
+    if days is not None and not days:
+        return wh.read("raw_readings")
+    raw = staging.raw_upsert(delivery_log(tables, wh, days)).withColumn("day", utc_day("period_from"))
+    return wh.write(raw, "raw_readings", only_touched=days is not None)
 
 
 def _status_events(outcomes: DataFrame, ledger: DataFrame, responses: DataFrame, now: dt.datetime) -> DataFrame:
@@ -106,7 +109,7 @@ def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
     recorded as ``error`` and lands nothing. Other runs land every element in
     the landing log (one partition per run, so a replay replaces it), the
     ledger gets a closing event per run, rejected responses are quarantined,
-    and the raw table is merged again only for the UTC months that received
+    and the raw table is merged again only for the UTC days that received
     landed readings (all of it on a first load). Returns one row per run:
     status, rows landed, responses polled.
     """
@@ -117,7 +120,9 @@ def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
     rejects = payload.payload_rejects(parsed).withColumn("batch", F.col("run_id"))
     wh.write(rejects, "rejects", only_touched=True)
 
-    landed = payload.landed_rows(parsed, outcomes).withColumn("batch", F.col("run_id"))
+    landed = payload.landed_rows(parsed, outcomes).select(
+        "*", utc_month("period_from").alias("month"), F.col("run_id").alias("batch")
+    )
     wh.write(landed, "landing_log", only_touched=True)
 
     ledger = staging.run_ledger_state(ledger_events(tables, wh))
@@ -125,15 +130,15 @@ def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
     wh.write(events, "run_ledger", only_touched=True)
 
     if wh.exists("raw_readings"):
-        # Only the UTC months holding newly landed readings change.
+        # Only the UTC days holding newly landed readings change.
         runs = [r["run_id"] for r in outcomes.select("run_id").collect()]
         touched = (
             wh.read_stored("landing_log")
             .filter(F.col("batch").isin(runs))
-            .select(utc_month("period_from").alias("m"))
+            .select(utc_day("period_from").alias("d"))
             .distinct()
         )
-        rebuild_raw(tables, wh, sorted(r["m"] for r in touched.collect()))
+        rebuild_raw(tables, wh, sorted(r["d"] for r in touched.collect()))
     else:
         rebuild_raw(tables, wh)
     return outcomes.select("run_id", "status", "rows_received", "sensors_polled")

@@ -1,10 +1,12 @@
 """The layered tables a pipeline run writes: staging, mart and quality.
 
-Every table is a Parquet dataset under one root folder. Large tables are
-partitioned by UTC month (readings) or local month (daily statistics), so an
-incremental run rewrites only the partitions it touched (dynamic partition
-overwrite) and readers prune the rest. Append-only logs are partitioned by
-the batch that wrote them, which makes rewriting a batch idempotent.
+Every table is a Parquet dataset under one root folder. Staging readings
+are partitioned by UTC day, so an incremental load rewrites only the days its
+readings fall on (dynamic partition overwrite) and readers prune the rest;
+the marts, rebuilt whole, are partitioned by month. Append-only logs are
+partitioned by the batch that wrote them, which makes rewriting a batch
+idempotent; the landing log is split by the UTC month of its readings first,
+so re-merging some days reads only their months of the log.
 
 A partitioned write is first rebalanced on its partition columns: adaptive
 execution then sizes the files of each partition from the data instead of
@@ -36,14 +38,14 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
     "limit_rules": ("mart", schemas.LIMIT_RULES, [], schemas.LIMIT_RULES.fieldNames()),
     "landing_log": (
         "staging",
-        _with(schemas.READING_DELIVERIES, ("batch", StringType())),
-        ["batch"],
+        _with(schemas.READING_DELIVERIES, ("month", StringType()), ("batch", StringType())),
+        ["month", "batch"],
         schemas.READING_DELIVERIES.fieldNames(),
     ),
     "raw_readings": (
         "staging",
-        _with(schemas.RAW_READINGS, ("month", StringType())),
-        ["month"],
+        _with(schemas.RAW_READINGS, ("day", StringType())),
+        ["day"],
         schemas.RAW_READINGS.fieldNames(),
     ),
     "run_ledger": (
@@ -102,16 +104,35 @@ def utc_month(ts: str) -> F.Column:
     return F.date_format(F.col(ts), "yyyy-MM")
 
 
-def in_months(ts: str, months: list[str]) -> F.Column:
-    """``ts`` falls in one of the ``yyyy-MM`` UTC months; written as ranges so scans can prune."""
-    conditions = []
-    for month in months:
-        start = dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=dt.timezone.utc)
-        end = (start + dt.timedelta(days=32)).replace(day=1)
-        conditions.append((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+def utc_day(ts: str) -> F.Column:
+    return F.date_format(F.col(ts), "yyyy-MM-dd")
+
+
+def day_ranges(days: list[str]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """``yyyy-MM-dd`` UTC days as half-open ranges, consecutive days joined into one."""
+    ranges: list[tuple[dt.datetime, dt.datetime]] = []
+    for day in sorted(set(days)):
+        start = dt.datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=dt.timezone.utc)
+        end = start + dt.timedelta(days=1)
+        if ranges and ranges[-1][1] == start:
+            ranges[-1] = (ranges[-1][0], end)
+        else:
+            ranges.append((start, end))
+    return ranges
+
+
+def in_days(ts: str, days: list[str]) -> F.Column:
+    """``ts`` falls on one of the ``yyyy-MM-dd`` UTC days; written as ranges so scans can prune."""
+    conditions = [
+        (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)) for start, end in day_ranges(days)
+    ]
     return reduce(lambda a, b: a | b, conditions)
 
 
+def months_of(days: list[str]) -> list[str]:
+    return sorted({day[:7] for day in days})
+
+
 class Warehouse:
     """Paths, reads and writes of the layered tables under ``root``."""
 
@@ -132,6 +153,28 @@ class Warehouse:
         _, schema, _, _ = TABLES[name]
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def read_landed(self, days: list[str] | None = None) -> DataFrame:
+        """The landing log; with ``days`` only readings on those UTC days, reading only their months."""
+        log = self.read_stored("landing_log")
+        if days is not None:
+            log = log.filter(F.col("month").isin(months_of(days)) & in_days("period_from", days))
+        return log.select(*TABLES["landing_log"][3])
+
+    def read_readings(self, ranges: list[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
+        """Staging readings starting in one of the half-open UTC ``ranges``, reading only their days."""
+        conditions = []
+        for start, end in ranges:
+            last_day = (end - dt.timedelta(microseconds=1)).strftime("%Y-%m-%d")
+            conditions.append(
+                F.col("day").between(start.strftime("%Y-%m-%d"), last_day)
+                & (F.col("period_from") >= F.lit(start))
+                & (F.col("period_from") < F.lit(end))
+            )
+        if not conditions:
+            return self.read("raw_readings").limit(0)
+        stored = self.read_stored("raw_readings").filter(reduce(lambda a, b: a | b, conditions))
+        return stored.select(*TABLES["raw_readings"][3])
+
     def write(self, df: DataFrame, name: str, only_touched: bool = False) -> DataFrame:
         """Replace the table by ``df`` (partition columns already added) and return it.
 

@@ -20,7 +20,7 @@ def _files(path: str) -> dict[str, set[str]]:
     return found
 
 
-def test_ingest_rewrites_only_touched_months(spark):
+def test_ingest_rewrites_only_touched_days(spark):
     c = Context(spark, data_dir("sf0.01"))
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     now = c.clock()
@@ -31,16 +31,19 @@ def test_ingest_rewrites_only_touched_months(spark):
     jobs.ingest_run(c.t, existing, now)
     after = _files(existing.path("raw_readings"))
 
-    landed_months = {
-        f"month={r['m']}"
-        for r in existing.read("landing_log").selectExpr("date_format(period_from, 'yyyy-MM') AS m").distinct().collect()
+    landed_days = {
+        f"day={r['d']}"
+        for r in existing.read("landing_log")
+        .selectExpr("date_format(period_from, 'yyyy-MM-dd') AS d")
+        .distinct()
+        .collect()
     }
-    assert landed_months and landed_months != set(before)
-    for month, names in before.items():
-        if month in landed_months:
-            assert after[month] != names
+    assert landed_days and landed_days != set(before)
+    for day, names in before.items():
+        if day in landed_days:
+            assert after[day] != names
         else:
-            assert after[month] == names
+            assert after[day] == names
 
     fresh = Warehouse(spark, os.path.join(work, "fresh"))
     jobs.ingest_run(c.t, fresh, now)
