@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqmart.functions.joins import sized_broadcast
 from aqmart.functions.quantiles import lower_median
 from aqmart.functions.time import hours_between
 from aqmart.operators.marts import is_valid_reading
@@ -25,12 +26,11 @@ def revision_audit(deliveries: DataFrame) -> DataFrame:
 
     Versions are the distinct (value, has_flags, percent_complete)
     combinations of a key; nulls group together, so null differs from any
-    value. Two aggregations on the reading key, no per-key collections.
+    value. Two aggregations, no per-key collections: the first merges repeated
+    copies map-side before its shuffle, the second sees one row per version.
     """
     order = F.struct("fetched_at", "result_index", "run_id")
-    # Partitioned once on the reading key, both aggregations run without a further shuffle.
-    keyed = deliveries.repartition(*RAW_KEY)
-    versions = keyed.groupBy(*RAW_KEY, "value", "has_flags", "percent_complete").agg(
+    versions = deliveries.groupBy(*RAW_KEY, "value", "has_flags", "percent_complete").agg(
         F.min(order).alias("_first"), F.max(order).alias("_last")
     )
     payload = F.struct("value", "has_flags")
@@ -80,9 +80,12 @@ def provider_lag_profile(deliveries: DataFrame) -> DataFrame:
 def late_readings(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """Readings that first arrived through a backfill-length window or more than 36 h late."""
     first = first_arrivals(deliveries)
-    windows = ledger.select(
-        F.col("run_id").alias("first_run_id"),
-        hours_between(F.col("datetime_to"), F.col("datetime_from")).alias("_window_h"),
+    # One row per run: shipped to the tasks instead of shuffling every reading by run.
+    windows = sized_broadcast(
+        ledger.select(
+            F.col("run_id").alias("first_run_id"),
+            hours_between(F.col("datetime_to"), F.col("datetime_from")).alias("_window_h"),
+        )
     )
     lag = hours_between(F.col("first_fetched_at"), F.col("first_period_to"))
     return (
@@ -117,7 +120,6 @@ def runs_without_new_data(deliveries: DataFrame, ledger: DataFrame) -> DataFrame
     bringing = first_arrivals(deliveries).select(F.col("first_run_id").alias("run_id")).distinct()
     row_counts = (
         deliveries.select("run_id", "delivery_id")
-        .repartition("run_id")
         .distinct()
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -176,11 +178,9 @@ PAGE_LIMIT = 1000
 
 def page_truncation(deliveries: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
     """Responses that returned a full page, so part of their window was never fetched."""
-    # A response holds at most one page, so partitioning by response has no hot key.
-    per_delivery = (
-        deliveries.repartition("run_id", "sensor_id")
-        .groupBy("run_id", "sensor_id", "delivery_id")
-        .agg(F.max("period_to").alias("period_to"), F.max("fetched_at").alias("fetched_at"))
+    # Copies of a delivery are merged map-side before the first shuffle.
+    per_delivery = deliveries.groupBy("run_id", "sensor_id", "delivery_id").agg(
+        F.max("period_to").alias("period_to"), F.max("fetched_at").alias("fetched_at")
     )
     return (
         per_delivery.groupBy("run_id", "sensor_id")

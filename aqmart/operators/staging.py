@@ -59,22 +59,19 @@ def arrival_order() -> F.Column:
 def raw_upsert(deliveries: DataFrame) -> DataFrame:
     """One row per (sensor_id, period_from): the latest delivery's values, the first run's id.
 
-    Deliveries are hash-partitioned on the reading key and merged after the
-    shuffle. Re-deliveries of one reading arrive hours apart and so lie in
-    different input files, which makes a map-side combine nearly useless
-    while it would cost a sort of every input split; partitioning first
-    spreads the merge over all shuffle partitions instead. Each revised
-    column is its own ``max_by`` over the arrival order, so a query that
-    needs only some of them makes Catalyst drop the others and prune them
-    from the scan. Exact repeated rows and replays of merged deliveries
+    One aggregation on the reading key. Its map-side partial merge collapses
+    repeated copies of a delivery before the shuffle, so a reading written
+    many times by retries costs each reducer one row per input split rather
+    than every copy. Each revised column is its own ``max_by`` over the
+    arrival order, so a query that needs only some of them makes Catalyst
+    drop the others and prune them from the scan. Exact repeated rows and replays of merged deliveries
     change nothing. Every sensor and run counts, whatever the sensor table
     or run status says.
     """
     order = arrival_order()
     latest = [F.max_by(c, order).alias(c) for c in REVISED_COLUMNS]
     first_run = F.min(order).getField("run_id").alias("run_id")
-    keyed = deliveries.repartition(*RAW_KEY)
-    return keyed.groupBy(*RAW_KEY).agg(*latest, first_run).select(*RAW_COLUMNS)
+    return deliveries.groupBy(*RAW_KEY).agg(*latest, first_run).select(*RAW_COLUMNS)
 
 
 def first_arrivals(deliveries: DataFrame) -> DataFrame:
@@ -155,12 +152,10 @@ def load_summary(deliveries: DataFrame) -> DataFrame:
     Exact repeats from a retried write (same ``delivery_id``) count once; a
     period sent twice in one response counts twice.
     """
-    # A response holds at most one page, so partitioning by response has no hot
-    # key, and the per-delivery and per-response aggregations share one shuffle.
-    per_delivery = (
-        deliveries.repartition("run_id", "sensor_id")
-        .groupBy("run_id", "sensor_id", "delivery_id")
-        .agg(F.min("period_from").alias("period_from"))
+    # Copies of a delivery are merged map-side before the first shuffle, and
+    # the per-response counts are combined map-side before the second.
+    per_delivery = deliveries.groupBy("run_id", "sensor_id", "delivery_id").agg(
+        F.min("period_from").alias("period_from")
     )
     per_response = per_delivery.groupBy("run_id", "sensor_id").agg(
         F.count(F.lit(1)).alias("rows_received"),
