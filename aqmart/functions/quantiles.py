@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqmart.functions.joins import sized_broadcast
+
 _DIGIT_BITS = 16
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
 
@@ -45,7 +47,8 @@ def lower_median(df: DataFrame, group_cols: list[str], value_col: str) -> DataFr
     for level in reversed(range(passes)):
         shift = level * _DIGIT_BITS
         offset = F.col("_v") - F.col("_lo")
-        matching = values.join(state, group_cols).filter(
+        # One state row per group: shipped to the tasks, so a hot group is not shuffled.
+        matching = values.join(sized_broadcast(state), group_cols).filter(
             F.shiftright(offset, shift + _DIGIT_BITS) == F.col("_prefix")
         )
         digits = (
