@@ -89,6 +89,16 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
     ),
 }
 
+# Tables whose partitions incremental loads replace, with a column every real
+# row has set. A load writes one blank row (only the partition columns set)
+# into each partition it touched, so a partition whose rows all went away is
+# replaced as well; readers skip the blank rows.
+BLANK_MARKED = {
+    "raw_readings": "sensor_id",
+    "daily_stats_by_day": "location_id",
+    "limit_exceedances": "parameter_name",
+}
+
 EMPTIED_BY_RESET = [
     "raw_readings",
     "landing_log",
@@ -145,13 +155,15 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        _, schema, _, visible = TABLES[name]
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*visible)
+        return self.read_stored(name).select(*TABLES[name][3])
 
     def read_stored(self, name: str) -> DataFrame:
         """The table with its partition columns."""
         _, schema, _, _ = TABLES[name]
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        stored = self.spark.read.schema(schema).parquet(self.path(name))
+        if name in BLANK_MARKED:
+            stored = stored.filter(F.col(BLANK_MARKED[name]).isNotNull())
+        return stored
 
     def read_landed(self, days: list[str] | None = None) -> DataFrame:
         """The landing log; with ``days`` only readings on those UTC days, reading only their months."""
@@ -175,15 +187,33 @@ class Warehouse:
         stored = self.read_stored("raw_readings").filter(reduce(lambda a, b: a | b, conditions))
         return stored.select(*TABLES["raw_readings"][3])
 
-    def write(self, df: DataFrame, name: str, only_touched: bool = False) -> DataFrame:
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        only_touched: bool = False,
+        touched: DataFrame | None = None,
+    ) -> DataFrame:
         """Replace the table by ``df`` (partition columns already added) and return it.
 
         With ``only_touched`` only the partitions present in ``df`` are
         replaced and all others kept, which is how batches are appended
         idempotently and how incremental runs rewrite what they touched.
+        ``touched`` (partition values, one row each) names partitions to
+        replace even where ``df`` has no row left for them.
         """
         _, schema, partitions, _ = TABLES[name]
         shaped = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if touched is not None:
+            if name not in BLANK_MARKED:
+                raise ValueError(f"{name} has no blank-row marker")
+            blank = touched.select(
+                *[
+                    (F.col(f.name) if f.name in partitions else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in schema.fields
+                ]
+            ).distinct()
+            shaped = shaped.unionByName(blank)
         if partitions:
             shaped = shaped.hint("rebalance", *partitions)
         writer = shaped.write.mode("overwrite").option(

@@ -75,3 +75,31 @@ def test_reset_keeps_only_dimensions(spark):
         assert counts[name] == 0
     for name in ("sites", "sensors", "pollutants", "limit_rules"):
         assert counts[name] > 0
+
+
+def test_touched_partition_without_rows_left_is_emptied(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from aqmart.schemas import RAW_READINGS
+    from aqmart.warehouse import utc_day
+
+    def reading(sensor, day):
+        start = dt.datetime(2026, 3, day, 5, tzinfo=dt.timezone.utc)
+        return (sensor, start, start + dt.timedelta(hours=1), "01:00:00", Decimal("1.5"), False,
+                Decimal("100"), "run-a", start + dt.timedelta(hours=2), None)
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first = spark.createDataFrame([reading("s1", 1), reading("s1", 2), reading("s2", 3)], RAW_READINGS)
+    wh.write(first.withColumn("day", utc_day("period_from")), "raw_readings")
+
+    # Days 2 and 3 are rebuilt; day 2 has no reading left, day 3 keeps one.
+    second = spark.createDataFrame([reading("s3", 3)], RAW_READINGS)
+    touched = spark.createDataFrame([("2026-03-02",), ("2026-03-03",)], "day string")
+    wh.write(second.withColumn("day", utc_day("period_from")), "raw_readings", only_touched=True, touched=touched)
+
+    left = sorted((r["sensor_id"], r["period_from"].day) for r in wh.read("raw_readings").collect())
+    assert left == [("s1", 1), ("s3", 3)]
+    assert wh.read_stored("raw_readings").filter(F.col("sensor_id").isNull()).count() == 0
