@@ -81,6 +81,18 @@ def hourly_exceedances(fact: DataFrame, limit_rules: DataFrame) -> DataFrame:
     )
 
 
+def hourly_day_counts(fact: DataFrame, limit_rules: DataFrame) -> DataFrame:
+    """Readings above each one-hour limit per station, pollutant and UTC day.
+
+    Summed over a year's days these are ``hourly_exceedances``; kept per day
+    they let an incremental job recount only the days new readings touched.
+    """
+    rows = calendar_buckets(fact).join(distinct_rules(limit_rules, HOURLY), "parameter_name")
+    return rows.groupBy(*SERIES_KEY, "day", "limit_value", "allowed_exceedances_per_year").agg(
+        F.count_if(F.col("value") > F.col("limit_value")).alias("no_of_exceedances")
+    )
+
+
 def daily_mean(fact: DataFrame) -> DataFrame:
     """Sum and count of non-null values per station, pollutant and UTC day, with their mean."""
     return (
@@ -164,6 +176,25 @@ def exceedance_counts(fact: DataFrame, limit_rules: DataFrame) -> DataFrame:
     return hourly.unionByName(days).unionByName(years)
 
 
+def exceedance_counts_from_days(
+    daily: DataFrame, hourly_days: DataFrame, limit_rules: DataFrame
+) -> DataFrame:
+    """``exceedance_counts`` rolled up from per-day partials.
+
+    ``daily`` has the columns of ``daily_mean`` and ``hourly_days`` those of
+    ``hourly_day_counts``, for whole station-years.
+    """
+    hourly = (
+        hourly_days.groupBy(*SERIES_KEY, "limit_value", "allowed_exceedances_per_year")
+        .agg(F.sum("no_of_exceedances").cast("bigint").alias("no_of_exceedances"))
+        .select(*COUNT_COLUMNS)
+        .withColumn("averaging_period", F.lit(HOURLY))
+    )
+    days = daily_exceedances_from(daily, limit_rules).withColumn("averaging_period", F.lit(DAILY))
+    years = annual_exceedances_from(daily, limit_rules).withColumn("averaging_period", F.lit(ANNUAL))
+    return hourly.unionByName(days).unionByName(years)
+
+
 def limit_exceedances(
     fact: DataFrame, limit_rules: DataFrame, sites: DataFrame, pollutants: DataFrame
 ) -> DataFrame:

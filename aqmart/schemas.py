@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -157,6 +158,28 @@ DAILY_STATS = _struct(
     ("computed_at", TimestampType(), True),
 )
 
+# Per (station, pollutant, UTC day) inputs of the verdicts, which the
+# streaming job keeps day by day and rolls up per station-year.
+VERDICT_DAY_SUMS = _struct(
+    ("location_id", StringType(), True),
+    ("parameter_name", StringType(), True),
+    ("year", IntegerType(), True),
+    ("day", DateType(), True),
+    ("value_sum", VALUE_SUM, True),
+    ("value_count", LongType(), True),
+    ("daily_value", DoubleType(), True),
+)
+
+VERDICT_HOURLY_COUNTS = _struct(
+    ("location_id", StringType(), True),
+    ("parameter_name", StringType(), True),
+    ("year", IntegerType(), True),
+    ("day", DateType(), True),
+    ("limit_value", LIMIT, True),
+    ("allowed_exceedances_per_year", IntegerType(), True),
+    ("no_of_exceedances", LongType(), True),
+)
+
 VERDICTS = _struct(
     ("location_id", StringType(), True),
     ("location_name", StringType(), True),

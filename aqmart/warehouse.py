@@ -81,6 +81,19 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
         ["measure_date"],
         [c for c in schemas.DAILY_STATS.fieldNames() if c != "computed_at"],
     ),
+    # Per-day inputs of the streamed verdicts, one partition per UTC day.
+    "verdict_day_sums": (
+        "mart",
+        schemas.VERDICT_DAY_SUMS,
+        ["day"],
+        schemas.VERDICT_DAY_SUMS.fieldNames(),
+    ),
+    "verdict_hourly_counts": (
+        "mart",
+        schemas.VERDICT_HOURLY_COUNTS,
+        ["day"],
+        schemas.VERDICT_HOURLY_COUNTS.fieldNames(),
+    ),
     "limit_exceedances": (
         "mart",
         schemas.VERDICTS,
@@ -97,6 +110,8 @@ BLANK_MARKED = {
     "raw_readings": "sensor_id",
     "daily_stats_by_day": "location_id",
     "limit_exceedances": "parameter_name",
+    "verdict_day_sums": "location_id",
+    "verdict_hourly_counts": "location_id",
 }
 
 EMPTIED_BY_RESET = [
