@@ -14,9 +14,8 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``F.broadcast(df)`` if ``df`` has at most ``row_limit`` rows, else ``df``.
 
-    The check counts at most ``row_limit + 1`` rows, so it stays cheap on a
-    large table as well.
+    Every task counts its own rows; only the counts are brought together.
     """
-    if df.limit(row_limit + 1).count() <= row_limit:
+    if df.count() <= row_limit:
         return F.broadcast(df)
     return df
