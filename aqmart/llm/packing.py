@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import zlib
+from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +73,7 @@ class WordEncoder:
         parts = [text.split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = set().union(*(p[1:] for p in parts)).difference(self.known)
+        new = set(filterfalse(self.known.__contains__, chain.from_iterable(p[1:] for p in parts)))
         # Such a part follows a space that belongs to a longer run of white space.
         runs = {x for x in new if not x or x[0].isspace()}
         whole = [i for i, p in enumerate(parts) if runs and not runs.isdisjoint(p[1:])]
@@ -88,6 +90,12 @@ class WordEncoder:
         return parts
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 def cut_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int, keep_ids: bool = False, end_id: int = END_ID
 ) -> DataFrame:
@@ -102,7 +110,7 @@ def cut_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in groups(batches, "content"):
             texts = [x.decode("utf-8", "replace") for x in batch.column("content").to_pylist()]
