@@ -48,9 +48,9 @@ def lower_median(df: DataFrame, group_cols: list[str], value_col: str) -> DataFr
         shift = level * _DIGIT_BITS
         offset = F.col("_v") - F.col("_lo")
         # One state row per group: shipped to the tasks, so a hot group is not shuffled.
-        matching = values.join(sized_broadcast(state), group_cols).filter(
-            F.shiftright(offset, shift + _DIGIT_BITS) == F.col("_prefix")
-        )
+        matching = values.join(sized_broadcast(state), group_cols)
+        if level < passes - 1:  # the first pass has no digits to agree with yet
+            matching = matching.filter(F.shiftright(offset, shift + _DIGIT_BITS) == F.col("_prefix"))
         digits = (
             matching.withColumn("_d", F.shiftright(offset, shift).bitwiseAND(F.lit(_DIGIT_MASK)))
             .groupBy(*group_cols, "_k", "_lo", "_prefix", "_d")

@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqmart.functions.joins import sized_broadcast
 from aqmart.operators import compliance, marts, quality, staging
 from aqmart.sources import payload
 from aqmart.sources.tables import Tables
-from aqmart.warehouse import DIMENSIONS, EMPTIED_BY_RESET, Warehouse, in_days, utc_day, utc_month
+from aqmart.warehouse import DIMENSIONS, EMPTIED_BY_RESET, EMPTIED_IF_THERE, Warehouse, in_days, utc_day, utc_month
 
 
 class QualityGateFailed(RuntimeError):
@@ -60,7 +61,12 @@ def delivery_log(tables: Tables, wh: Warehouse, days: list[str] | None = None) -
     if days is not None:
         log = log.filter(in_days("period_from", days))
     if wh.exists("landing_log"):
-        log = log.unionByName(wh.read_landed(days))
+        landed = wh.read_landed(days)
+        if wh.exists("run_ledger"):
+            # A run that failed after it had landed rows takes them back.
+            failed = wh.read("run_ledger").filter("status = 'error'").select("run_id").distinct()
+            landed = landed.join(failed, "run_id", "left_anti")
+        log = log.unionByName(landed)
     return log
 
 
@@ -74,7 +80,18 @@ def rebuild_raw(tables: Tables, wh: Warehouse, days: list[str] | None = None) ->
     if days is not None and not days:
         return wh.read("raw_readings")
     raw = staging.raw_upsert(delivery_log(tables, wh, days)).withColumn("day", utc_day("period_from"))
-    return wh.write(raw, "raw_readings", only_touched=days is not None)
+    if days is not None:
+        touched = wh.spark.createDataFrame([(d,) for d in days], "day string")
+        return wh.write(raw, "raw_readings", only_touched=True, touched=touched)
+    until = newest_delivery(tables)
+    raw = wh.write(raw, "raw_readings")
+    wh.write(until, "merged_until")
+    return raw
+
+
+def newest_delivery(tables: Tables) -> DataFrame:
+    """When the newest of the collectors' deliveries was fetched, fixed at the time of the call."""
+    return tables.reading_deliveries.agg(F.max("fetched_at").alias("fetched_at")).checkpoint(eager=True)
 
 
 def _status_events(outcomes: DataFrame, ledger: DataFrame, responses: DataFrame, now: dt.datetime) -> DataFrame:
@@ -102,21 +119,51 @@ def _status_events(outcomes: DataFrame, ledger: DataFrame, responses: DataFrame,
     )
 
 
+def pending_runs(tables: Tables, wh: Warehouse) -> DataFrame:
+    """Landed runs that were never loaded, or got further responses since."""
+    runs = tables.api_responses.groupBy("run_id").agg(
+        F.count("*").alias("responses"), F.date_format(F.min("fetched_at"), "yyyy-MM").alias("month")
+    )
+    if wh.exists("ingested_runs"):
+        runs = runs.join(wh.read("ingested_runs"), ["run_id", "responses"], "left_anti")
+    return runs.checkpoint(eager=True)
+
+
+def _remember_runs(wh: Warehouse, runs: DataFrame) -> None:
+    """Note the runs as loaded, keeping the others of their months."""
+    known = runs.select("run_id", "responses", "month")
+    if wh.exists("ingested_runs"):
+        others = wh.read_stored("ingested_runs").join(runs.select("month").distinct(), "month", "left_semi")
+        known = known.unionByName(others.join(runs.select("run_id"), "run_id", "left_anti"))
+    wh.write(known.checkpoint(eager=True), "ingested_runs", only_touched=True)
+
+
+def _days(rows: DataFrame) -> set[str]:
+    """The UTC days on which readings start."""
+    days = rows.filter("period_from IS NOT NULL").select(utc_day("period_from").alias("d")).distinct()
+    return {r["d"] for r in days.collect()}
+
+
 def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
-    """Load every landed run's responses into staging.
-
-    Parses and validates each response; a run with any rejected response is
-    recorded as ``error`` and lands nothing. Other runs land every element in
-    the landing log (one partition per run, so a replay replaces it), the
-    ledger gets a closing event per run, rejected responses are quarantined,
-    and the raw table is merged again only for the UTC days that received
-    landed readings (all of it on a first load). Returns one row per run:
-    status, rows landed, responses polled.
+    """Load what arrived since the last ingest into staging.
+
+    Only landed runs with responses not loaded before are parsed. A run with any
+    rejected response is recorded as ``error`` and lands nothing; rows it landed earlier
+    no longer count. Other runs land every element in the landing log (one partition
+    per run, so a replay replaces it), the ledger gets a closing event per run, and
+    rejected responses are quarantined. The raw table is merged again only for the UTC
+    days that landed readings or new deliveries of the collectors fall on (all of it on
+    a first load). Returns one row per loaded run: status, rows landed, responses polled.
     """
-    responses = tables.api_responses
+    pending = pending_runs(tables, wh)
+    responses = tables.api_responses.join(sized_broadcast(pending.select("run_id")), "run_id", "left_semi")
     parsed = payload.parse_responses(responses)
     outcomes = payload.run_outcomes(parsed).checkpoint(eager=True)
 
+    first = not wh.exists("raw_readings")
+    own_rows = lambda: wh.read("landing_log").join(sized_broadcast(pending.select("run_id")), "run_id", "left_semi")
+    days = _days(own_rows()) if not first and wh.exists("landing_log") else set()
+
     rejects = payload.payload_rejects(parsed).withColumn("batch", F.col("run_id"))
     wh.write(rejects, "rejects", only_touched=True)
 
@@ -129,18 +176,16 @@ def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
     events = _status_events(outcomes, ledger, responses, now).checkpoint(eager=True)
     wh.write(events, "run_ledger", only_touched=True)
 
-    if wh.exists("raw_readings"):
-        # Only the UTC days holding newly landed readings change.
-        runs = [r["run_id"] for r in outcomes.select("run_id").collect()]
-        touched = (
-            wh.read_stored("landing_log")
-            .filter(F.col("batch").isin(runs))
-            .select(utc_day("period_from").alias("d"))
-            .distinct()
-        )
-        rebuild_raw(tables, wh, sorted(r["d"] for r in touched.collect()))
-    else:
+    if first:
         rebuild_raw(tables, wh)
+    else:
+        until = newest_delivery(tables)
+        deliveries = tables.reading_deliveries
+        if wh.exists("merged_until") and (mark := wh.read("merged_until").first()) and mark[0]:
+            deliveries = deliveries.filter(F.col("fetched_at") > F.lit(mark[0]))
+        rebuild_raw(tables, wh, sorted(days | _days(own_rows()) | _days(deliveries)))
+        wh.write(until, "merged_until")
+    _remember_runs(wh, pending)
     return outcomes.select("run_id", "status", "rows_received", "sensors_polled")
 
 
@@ -186,15 +231,17 @@ def quality_run(
 
 
 def _record_failure(tables: Tables, wh: Warehouse, now: dt.datetime, error: Exception) -> None:
-    """Close every run waiting in the landed responses as ``error`` with the exception text."""
-    ledger = staging.run_ledger_state(ledger_events(tables, wh))
-    responses = tables.api_responses
-    outcomes = responses.select("run_id").distinct().select(
-        "run_id",
-        F.lit("error").alias("status"),
-        F.lit(f"{type(error).__name__}: {error}"[:1000]).alias("message"),
+    """Record the failed job in the ledger, and close the runs that it left waiting as ``error``."""
+    text = f"{type(error).__name__}: {error}"
+    job = f"job-{now:%Y%m%dT%H%M%S%f}"
+    own = wh.spark.createDataFrame(
+        [(job, "error", now, now, "run_all", now, now, text, job)],
+        "run_id string, status string, event_at timestamp, fetched_at timestamp, source_name string, "
+        "datetime_from timestamp, datetime_to timestamp, message string, batch string",
     )
-    events = _status_events(outcomes, ledger, responses, now).checkpoint(eager=True)
+    waiting = pending_runs(tables, wh).select("run_id", F.lit("error").alias("status"), F.lit(text).alias("message"))
+    ledger = staging.run_ledger_state(ledger_events(tables, wh))
+    events = _status_events(waiting, ledger, tables.api_responses, now).unionByName(own).checkpoint(eager=True)
     wh.write(events, "run_ledger", only_touched=True)
 
 
@@ -203,12 +250,11 @@ def run_all(
 ) -> DataFrame:
     """Seed, ingest, transform and check in order, stopping at the first failing step.
 
-    A failing ingest or transform records the waiting runs as ``error`` and
-    re-raises. The check results are stored before a failed check ends the
+    A failing seeding, ingest or transform is recorded in the ledger and raised again. The check results are stored before a failed check ends the
     job; nothing is rolled back. Returns the stored check results.
     """
-    seed_dimensions(tables, wh)
     try:
+        seed_dimensions(tables, wh)
         ingest_run(tables, wh, now)
         transform_marts(wh, now, now.date())
     except Exception as error:
@@ -225,4 +271,7 @@ def reset_layers(wh: Warehouse) -> DataFrame:
     """
     for name in EMPTIED_BY_RESET:
         wh.create_empty(name)
+    for name in EMPTIED_IF_THERE:
+        if wh.exists(name):
+            wh.create_empty(name)
     return _counts(wh, EMPTIED_BY_RESET + DIMENSIONS)

@@ -297,7 +297,10 @@ def ozone_8h_exceedances(
         .select("location_id", "year", "limit_value", "allowed_exceedances_per_year")
     )
     key = ["location_id", "year", "limit_value", "allowed_exceedances_per_year"]
-    return station_years.join(day_flags, key, "left").select(
+    counted = day_flags.withColumnsRenamed({k: f"counted_{k}" for k in key})
+    # An allowance may be null, and such rules count as well.
+    same = [F.col(k).eqNullSafe(F.col(f"counted_{k}")) for k in key]
+    return station_years.join(counted, same, "left").select(
         *key, F.coalesce("no_of_exceedances", F.lit(0)).cast("bigint").alias("no_of_exceedances")
     )
 

@@ -22,16 +22,16 @@ REPORT_COLUMNS = ["test_run_at", "test_name", "status", "failed_rows", "message"
 
 # The five emptiness checks: check name, and the sentence stored with it.
 HAS_ROWS_MESSAGES = {
-    "dim_location_has_rows": "The station dimension must hold at least one row.",
-    "dim_parameter_has_rows": "The pollutant dimension must hold at least one row.",
-    "dim_sensor_has_rows": "The sensor dimension must hold at least one row.",
-    "dim_parameter_limits_has_rows": "The limit rules must hold at least one row.",
-    "parameter_values_raw_has_rows": "Loading from the provider must yield at least one raw reading.",
+    "dim_location_has_rows": "No station is known.",
+    "dim_parameter_has_rows": "No pollutant is known.",
+    "dim_sensor_has_rows": "No sensor is known.",
+    "dim_parameter_limits_has_rows": "No limit rule is known.",
+    "parameter_values_raw_has_rows": "Staging has no readings.",
 }
-DUPLICATES_MESSAGE = "A sensor may have only one raw reading per period start."
-NEGATIVE_MESSAGE = "A pollutant concentration must not be negative."
-MIN_MAX_MESSAGE = "Daily minimum and maximum must not be null."
-EXCEEDANCES_MESSAGE = "The number of limit exceedances must not be null."
+DUPLICATES_MESSAGE = "Sensor and period start pairs that staging holds more than once."
+NEGATIVE_MESSAGE = "Readings below zero in the latest successful run."
+MIN_MAX_MESSAGE = "Daily rows without a minimum or a maximum."
+EXCEEDANCES_MESSAGE = "Verdicts without an exceedance count."
 
 
 def _check(counted: DataFrame, name: str, message: str) -> DataFrame:

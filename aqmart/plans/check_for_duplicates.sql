@@ -30,4 +30,4 @@ latest_rows AS (
 )
 SELECT 'check_for_duplicates' AS test_name,
        (SELECT count(*) FROM (SELECT sensor_id, period_from FROM latest_rows GROUP BY ALL HAVING count(*) > 1)) AS failed_rows,
-       'A sensor may have only one raw reading per period start.' AS message
+       'Sensor and period start pairs that staging holds more than once.' AS message

@@ -99,24 +99,24 @@ latest_rows AS (
 checks AS (
     SELECT 'dim_location_has_rows' AS test_name,
            CASE WHEN EXISTS (SELECT 1 FROM sites) THEN 0 ELSE 1 END AS failed_rows,
-           'The station dimension must hold at least one row.' AS message
+           'No station is known.' AS message
     UNION ALL SELECT 'dim_parameter_has_rows', CASE WHEN EXISTS (SELECT 1 FROM pollutants) THEN 0 ELSE 1 END,
-           'The pollutant dimension must hold at least one row.'
+           'No pollutant is known.'
     UNION ALL SELECT 'dim_sensor_has_rows', CASE WHEN EXISTS (SELECT 1 FROM sensors) THEN 0 ELSE 1 END,
-           'The sensor dimension must hold at least one row.'
+           'No sensor is known.'
     UNION ALL SELECT 'dim_parameter_limits_has_rows', CASE WHEN EXISTS (SELECT 1 FROM limit_rules) THEN 0 ELSE 1 END,
-           'The limit rules must hold at least one row.'
+           'No limit rule is known.'
     UNION ALL SELECT 'parameter_values_raw_has_rows', CASE WHEN EXISTS (SELECT 1 FROM raw) THEN 0 ELSE 1 END,
-           'Loading from the provider must yield at least one raw reading.'
+           'Staging has no readings.'
     UNION ALL SELECT 'check_for_duplicates',
            (SELECT count(*) FROM (SELECT sensor_id, period_from FROM latest_rows GROUP BY ALL HAVING count(*) > 1)),
-           'A sensor may have only one raw reading per period start.'
+           'Sensor and period start pairs that staging holds more than once.'
     UNION ALL SELECT 'concentrations_reasonable', (SELECT count(*) FROM latest_rows WHERE value < 0),
-           'A pollutant concentration must not be negative.'
+           'Readings below zero in the latest successful run.'
     UNION ALL SELECT 'max_min_not_null', (SELECT count(*) FROM daily WHERE min_value IS NULL OR max_value IS NULL),
-           'Daily minimum and maximum must not be null.'
+           'Daily rows without a minimum or a maximum.'
     UNION ALL SELECT 'no_of_exceedances_not_null', (SELECT count(*) FROM verdicts WHERE no_of_exceedances IS NULL),
-           'The number of limit exceedances must not be null.'
+           'Verdicts without an exceedance count.'
 ),
 report AS (
     SELECT (SELECT max(fetched_at) FROM fetch_runs) AS test_run_at, test_name,

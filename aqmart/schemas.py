@@ -257,3 +257,13 @@ PAYLOAD = StructType(
         StructField("_corrupt_record", StringType(), True),
     ]
 )
+
+INGESTED_RUNS = StructType(
+    [
+        StructField("run_id", StringType(), True),
+        StructField("responses", LongType(), True),
+        StructField("month", StringType(), True),
+    ]
+)
+
+MERGED_UNTIL = StructType([StructField("fetched_at", TimestampType(), True)])

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -54,6 +55,10 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
         ["batch"],
         schemas.FETCH_RUNS.fieldNames(),
     ),
+    # Runs whose responses are loaded, with the number of responses they had then.
+    "ingested_runs": ("staging", schemas.INGESTED_RUNS, ["month"], ["run_id", "responses"]),
+    # Up to when the collectors' deliveries are merged.
+    "merged_until": ("staging", schemas.MERGED_UNTIL, [], ["fetched_at"]),
     "rejects": (
         "staging",
         _with(schemas.REJECTS, ("batch", StringType())),
@@ -122,6 +127,16 @@ EMPTIED_BY_RESET = [
     "daily_stats",
     "test_results",
 ]
+# Emptied as well, if a job has written them.
+EMPTIED_IF_THERE = [
+    "rejects",
+    "ingested_runs",
+    "merged_until",
+    "daily_stats_by_day",
+    "limit_exceedances",
+    "verdict_day_sums",
+    "verdict_hourly_counts",
+]
 DIMENSIONS = ["sites", "sensors", "pollutants", "limit_rules"]
 
 
@@ -253,8 +268,11 @@ class Warehouse:
         return self.read(name)
 
     def exists(self, name: str) -> bool:
+        """Whether the table was ever written; any other read error is raised."""
         try:
-            self.read(name).limit(0).collect()
+            self.read(name)
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise

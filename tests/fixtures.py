@@ -18,9 +18,9 @@ def ts(text: str) -> dt.datetime:
 
 def sites(spark: SparkSession) -> DataFrame:
     rows = [
-        ("10624", "Tartu", D("58.3780"), D("26.7290"), "EE", "Europe/Tallinn"),
-        ("8087", "Tallinn", D("59.4370"), D("24.7536"), "EE", "Europe/Tallinn"),
-        ("10634", "Narva", D("59.3793"), D("28.1909"), "EE", "Europe/Tallinn"),
+        ("501", "Harbour Gate", D("37.1000"), D("23.2000"), "GR", "Europe/Athens"),
+        ("502", "Mill Hill", D("38.3000"), D("24.4000"), "GR", "Europe/Athens"),
+        ("503", "North Quay", D("39.5000"), D("25.6000"), "GR", "Europe/Athens"),
     ]
     return spark.createDataFrame(rows, schemas.SITES)
 
@@ -37,26 +37,23 @@ def pollutants(spark: SparkSession) -> DataFrame:
 
 
 def sensors(spark: SparkSession) -> DataFrame:
-    ids = {
-        "10624": ["35307", "35308", "35316", "35347", "35358"],
-        "8087": ["23441", "23444", "23447", "23448", "23449"],
-        "10634": ["8613252", "8613163", "8613350", "8613075", "8613273"],
-    }
-    params = ["no2", "o3", "pm10", "pm25", "so2"]
-    rows = [(sid, p, loc, "µg/m³") for loc, sids in ids.items() for sid, p in zip(sids, params)]
+    """Sensor 5013 is the third one (pm10) of station 501."""
+    parameters = ["no2", "o3", "pm10", "pm25", "so2"]
+    rows = [(f"{loc}{k}", p, loc, "µg/m³") for loc in ("501", "502", "503") for k, p in enumerate(parameters, 1)]
     return spark.createDataFrame(rows, schemas.SENSORS)
 
 
 def limit_rules(spark: SparkSession, copies: int = 1) -> DataFrame:
+    since = dt.date(2020, 7, 1)
     base = [
-        ("so2", "limit", D("350"), "1_hour", 1, 24, dt.date(2010, 1, 1)),
-        ("so2", "limit", D("125"), "24_hours", 24, 3, dt.date(2010, 1, 1)),
-        ("no2", "limit", D("200"), "1_hour", 1, 18, dt.date(2010, 1, 1)),
-        ("no2", "limit", D("40"), "1_year", 8760, None, dt.date(2010, 1, 1)),
-        ("pm10", "limit", D("50"), "24_hours", 24, 35, dt.date(2005, 1, 1)),
-        ("pm10", "limit", D("40"), "1_year", 8760, None, dt.date(2005, 1, 1)),
-        ("pm25", "limit", D("25"), "1_year", 8760, None, dt.date(2015, 1, 1)),
-        ("o3", "target", D("120"), "8_hours_max", 8, 25, dt.date(2010, 1, 1)),
+        ("no2", "limit", D("180"), "1_hour", 1, 12, since),
+        ("no2", "limit", D("30"), "1_year", 8760, None, since),
+        ("o3", "target", D("110"), "8_hours_max", 8, None, since),
+        ("pm10", "limit", D("45"), "24_hours", 24, 20, since),
+        ("pm10", "limit", D("35"), "1_year", 8760, None, since),
+        ("pm25", "limit", D("20"), "1_year", 8760, None, since),
+        ("so2", "limit", D("300"), "1_hour", 1, 10, since),
+        ("so2", "limit", D("100"), "24_hours", 24, 2, since),
     ]
     rows = [
         (p, t, v, "µg/m³", period, hours, allowed, "made-up basis", since, None, None)
@@ -66,17 +63,17 @@ def limit_rules(spark: SparkSession, copies: int = 1) -> DataFrame:
 
 
 GOLDEN_READINGS = [
-    ("35316", "2025-12-31 21:00", D("40"), False),
-    ("35316", "2025-12-31 22:00", D("70"), None),
-    ("35316", "2026-01-01 10:00", D("20"), False),
-    ("35316", "2026-01-01 11:00", D("200"), True),
-    ("35316", "2026-01-01 12:00", None, False),
-    ("35316", "2026-01-02 10:00", D("50"), False),
-    ("23441", "2026-01-01 08:00", D("200"), False),
-    ("23441", "2026-01-01 09:00", D("200.000001"), False),
-    ("8613273", "2026-01-01 08:00", None, None),
-    ("8613163", "2026-01-01 08:00", D("500"), False),
-    ("8613075", "2026-01-01 08:00", D("-1"), False),
+    ("5013", "2025-12-31 21:00", D("40"), False),
+    ("5013", "2025-12-31 22:00", D("70"), None),
+    ("5013", "2026-01-01 10:00", D("20"), False),
+    ("5013", "2026-01-01 11:00", D("200"), True),
+    ("5013", "2026-01-01 12:00", None, False),
+    ("5013", "2026-01-02 10:00", D("45"), False),
+    ("5021", "2026-01-01 08:00", D("180"), False),
+    ("5021", "2026-01-01 09:00", D("180.000001"), False),
+    ("5035", "2026-01-01 08:00", None, None),
+    ("5032", "2026-01-01 08:00", D("500"), False),
+    ("5034", "2026-01-01 08:00", D("-1"), False),
 ]
 
 

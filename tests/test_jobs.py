@@ -62,7 +62,7 @@ def test_rerunning_jobs_changes_nothing(spark):
     outcomes = sorted(jobs.ingest_run(c.t, wh, now).collect())
     assert wh.read("landing_log").count() == landed_once
     assert_same_rows(wh.read("raw_readings").collect(), raw_once)
-    assert all(r.status == "success" for r in outcomes)
+    assert outcomes == []  # nothing arrived in between
 
 
 def test_reset_keeps_only_dimensions(spark):
@@ -103,3 +103,60 @@ def test_touched_partition_without_rows_left_is_emptied(spark):
     left = sorted((r["sensor_id"], r["period_from"].day) for r in wh.read("raw_readings").collect())
     assert left == [("s1", 1), ("s3", 3)]
     assert wh.read_stored("raw_readings").filter(F.col("sensor_id").isNull()).count() == 0
+
+
+def test_second_ingest_loads_only_what_arrived_since(spark):
+    from types import SimpleNamespace
+
+    from aqmart import schemas
+    from tests import fixtures as fx
+
+    def response(number, run, day, status=200):
+        # Made up: one reading per response.
+        body = (
+            f'{{"results":[{{"value":{number},"period":{{"interval":"01:00:00","datetimeFrom":{{"utc":"2026-02-{day:02d}T05:00:00Z"}},'
+            f'"datetimeTo":{{"utc":"2026-02-{day:02d}T06:00:00Z"}}}}}}]}}'
+        )
+        at = fx.ts("2026-03-01 00:00")
+        return (9 * 10**18 + number, run, "5013", at, at, at, "u", status, body)
+
+    def tables(responses, deliveries):
+        return SimpleNamespace(
+            api_responses=spark.createDataFrame(responses, schemas.API_RESPONSES).coalesce(1).checkpoint(),
+            reading_deliveries=deliveries.coalesce(1).checkpoint(),
+            fetch_runs=spark.createDataFrame([], schemas.FETCH_RUNS),
+        )
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    days = lambda: {str(r.period_from)[:10] for r in wh.read("raw_readings").collect()}
+    old = fx.deliveries(spark, [("5021", "2026-01-05 08:00", None, None)])
+    landed = [response(1, "a", 1), response(2, "b", 2)]
+    assert jobs.ingest_run(tables(landed, old), wh, fx.ts("2026-03-02 00:00")).count() == 2
+    assert days() == {"2026-01-05", "2026-02-01", "2026-02-02"}
+
+    # Run b gets a failed response, run c is new, and a collector delivers another day.
+    late = old.union(fx.deliveries(spark, [("5021", "2026-01-09 08:00", None, None)], "late", "2026-01-10 00:00"))
+    landed += [response(3, "b", 3, status=500), response(4, "c", 4)]
+    outcomes = jobs.ingest_run(tables(landed, late), wh, fx.ts("2026-03-03 00:00")).collect()
+    assert {(r.run_id, r.status) for r in outcomes} == {("b", "error"), ("c", "success")}
+    assert days() == {"2026-01-05", "2026-01-09", "2026-02-01", "2026-02-04"}
+
+
+def test_failed_seeding_is_recorded_and_gate_raises_after_storing(spark):
+    import pytest
+
+    c = Context(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    with pytest.raises(jobs.QualityGateFailed):
+        jobs.run_all(c.t, wh, c.clock())
+    assert wh.read("test_results").count() == 9
+
+    class Broken:
+        def __getattr__(self, name):
+            if name == "site_updates":
+                raise OSError("storage is away")
+            return getattr(c.t, name)
+
+    with pytest.raises(OSError):
+        jobs.run_all(Broken(), wh, c.clock())
+    assert wh.read("run_ledger").filter("message = 'OSError: storage is away'").count() == 1
