@@ -1 +1,5 @@
-from tests.conftest import spark  # noqa
+"""Gives these tests the shared session."""
+
+from tests.conftest import spark
+
+__all__ = ["spark"]
