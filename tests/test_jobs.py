@@ -147,16 +147,22 @@ def test_failed_seeding_is_recorded_and_gate_raises_after_storing(spark):
 
     c = Context(spark, data_dir("sf0.001"))
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    with pytest.raises(jobs.QualityGateFailed):
-        jobs.run_all(c.t, wh, c.clock())
-    assert wh.read("test_results").count() == 9
 
-    class Broken:
+    class Changed:
+        """The landed tables without pollutants, or without access to the station updates."""
+
+        def __init__(self, broken):
+            self.broken = broken
+
         def __getattr__(self, name):
-            if name == "site_updates":
+            if name == "site_updates" and self.broken:
                 raise OSError("storage is away")
-            return getattr(c.t, name)
+            return c.t.pollutants.limit(0) if name == "pollutants" else getattr(c.t, name)
+
+    with pytest.raises(jobs.QualityGateFailed):
+        jobs.run_all(Changed(broken=False), wh, c.clock())
+    assert wh.read("test_results").count() == 9
 
     with pytest.raises(OSError):
-        jobs.run_all(Broken(), wh, c.clock())
+        jobs.run_all(Changed(broken=True), wh, c.clock())
     assert wh.read("run_ledger").filter("message = 'OSError: storage is away'").count() == 1
