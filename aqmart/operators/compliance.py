@@ -370,3 +370,124 @@ def valid_index_readings(fact: DataFrame) -> DataFrame:
     return fact.filter(
         is_valid_reading() & F.col("parameter_name").isin(list(AQI_UPPER_BOUNDS))
     ).withColumn("hour_start", F.date_trunc("hour", "period_from"))
+
+
+def dominant_pollutants(fact: DataFrame, sites: DataFrame) -> DataFrame:
+    """How many of a station's rated hours each pollutant dominates, and its rank there.
+
+    Equal numbers of hours are ranked in the order of ``AQI_UPPER_BOUNDS``. A station
+    missing from ``sites`` has a null name.
+    """
+    hours = (
+        air_quality_index(fact)
+        .groupBy("location_id", F.col("dominant_parameter").alias("parameter_name"))
+        .agg(F.count(F.lit(1)).alias("hours"))
+    )
+    # One row per indexed pollutant at most in each window.
+    station = Window.partitionBy("location_id")
+    listed = F.array_position(F.array(*map(F.lit, AQI_UPPER_BOUNDS)), F.col("parameter_name"))
+    names = sized_broadcast(sites.select("location_id", "location_name"))
+    return (
+        hours.withColumn("share", F.col("hours") / F.sum("hours").over(station))
+        .withColumn("rank_no", F.row_number().over(station.orderBy(F.desc("hours"), listed)))
+        .join(names, "location_id", "left")
+        .select("location_id", "location_name", "parameter_name", "hours", "share", "rank_no")
+    )
+
+
+def unreliable_verdicts(
+    fact: DataFrame,
+    limit_rules: DataFrame,
+    sites: DataFrame,
+    pollutants: DataFrame,
+    min_coverage: float = 75,
+    min_hours: int = 18,
+) -> DataFrame:
+    """Verdicts that change, or cannot be given, when only reliable readings count.
+
+    Reliable readings have a value, no flag and at least ``min_coverage`` percent coverage.
+    For daily limits, only days with reliable readings in ``min_hours`` of their hours
+    count. Both counts come from the same pass over the readings; the reliable one is
+    null where nothing reliable is left to judge.
+    """
+    reliable = is_valid_reading() & F.coalesce(F.col("percent_complete") >= min_coverage, F.lit(False))
+    rows = fact.select(
+        "location_id",
+        "parameter_name",
+        F.year("period_from").alias("year"),
+        F.to_date("period_from").alias("day"),
+        F.hour("period_from").alias("hour"),
+        "value",
+        F.when(reliable, F.col("value")).alias("sure_value"),
+    )
+    rule = ["limit_value", "allowed_exceedances_per_year"]
+    limit = F.col("limit_value")
+
+    def counts(period: str, all_count: F.Column, any_sure: F.Column, sure_count: F.Column) -> list[F.Column]:
+        return [
+            F.lit(period).alias("averaging_period"),
+            all_count.cast("bigint").alias("all_count"),
+            F.when(any_sure, sure_count).cast("bigint").alias("reliable_count"),
+        ]
+
+    hourly = (
+        rows.join(distinct_rules(limit_rules, HOURLY), "parameter_name")
+        .groupBy(*SERIES_KEY, *rule)
+        .agg(
+            F.count_if(F.col("value") > limit).alias("_all"),
+            F.count("sure_value").alias("_sure"),
+            F.count_if(F.col("sure_value") > limit).alias("_above"),
+        )
+        .select(*SERIES_KEY, *rule, *counts(HOURLY, F.col("_all"), F.col("_sure") > 0, F.col("_above")))
+    )
+    seen_hour = F.when(F.col("sure_value").isNotNull(), F.expr("shiftleft(1, hour)"))
+    daily = rows.groupBy(*SERIES_KEY, "day").agg(
+        F.sum("value").alias("value_sum"),
+        F.count("value").alias("value_count"),
+        F.sum("sure_value").alias("sure_sum"),
+        F.count("sure_value").alias("sure_count"),
+        F.coalesce(F.bit_count(F.bit_or(seen_hour)), F.lit(0)).alias("sure_hours"),
+    )
+    above = mean_above(F.col("value_sum"), F.col("value_count"), limit)
+    sure_above = mean_above(F.col("sure_sum"), F.col("sure_count"), limit)
+    enough = (F.col("sure_hours") >= min_hours) & (F.col("sure_count") > 0)
+    days = (
+        daily.join(distinct_rules(limit_rules, DAILY), "parameter_name")
+        .groupBy(*SERIES_KEY, *rule)
+        .agg(
+            F.count_if(above).alias("_all"),
+            F.count_if(enough).alias("_sure"),
+            F.count_if(enough & sure_above).alias("_above"),
+        )
+        .select(*SERIES_KEY, *rule, *counts(DAILY, F.col("_all"), F.col("_sure") > 0, F.col("_above")))
+    )
+    sums = ["value_sum", "value_count", "sure_sum", "sure_count"]
+    years = (
+        daily.groupBy(*SERIES_KEY)
+        .agg(*[F.sum(c).alias(c) for c in sums])
+        .join(distinct_rules(limit_rules, ANNUAL), "parameter_name")
+        .select(
+            *SERIES_KEY, *rule, *counts(ANNUAL, above.cast("int"), F.col("sure_count") > 0, sure_above.cast("int"))
+        )
+    )
+    allowance = F.col("allowed_exceedances_per_year")
+    return (
+        hourly.unionByName(days)
+        .unionByName(years)
+        .filter(~F.col("all_count").eqNullSafe(F.col("reliable_count")))
+        .join(sized_broadcast(sites.select("location_id")), "location_id", "left_semi")
+        .join(sized_broadcast(pollutants.select("parameter_name")), "parameter_name", "left_semi")
+        .select(
+            "location_id",
+            "parameter_name",
+            "averaging_period",
+            "year",
+            *rule,
+            "all_count",
+            "reliable_count",
+            compliance_verdict(F.col("all_count"), allowance).alias("all_result"),
+            F.when(
+                F.col("reliable_count").isNotNull(), compliance_verdict(F.col("reliable_count"), allowance)
+            ).alias("reliable_result"),
+        )
+    )

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqmart.functions.joins import sized_broadcast
 from aqmart.functions.quantiles import lower_median
+from aqmart.functions.ranking import ranked
 from aqmart.functions.time import hours_between
 from aqmart.operators.marts import is_valid_reading
 from aqmart.operators.staging import RAW_KEY, first_arrivals
@@ -135,6 +136,74 @@ def runs_without_new_data(deliveries: DataFrame, ledger: DataFrame) -> DataFrame
     )
 
 
+def no_new_data_alerts(deliveries: DataFrame, ledger: DataFrame, min_runs: int = 2) -> DataFrame:
+    """Longest series of at least ``min_runs`` successive runs that brought no new reading.
+
+    Runs of any status count, ordered by fetch time, then id. Runs without news are numbered
+    among all runs and among themselves; the difference stays the same within a series.
+    """
+    bringing = first_arrivals(deliveries).select(F.col("first_run_id").alias("run_id")).distinct()
+    order = [F.col("fetched_at"), F.col("run_id")]
+    runs = ranked(ledger.select("run_id", "fetched_at", "status"), order, rank_col="nth")
+    idle = ranked(runs.join(bringing, "run_id", "left_anti"), order, rank_col="nth_idle")
+    newest = runs.agg(F.max("nth").alias("newest"))
+    run = F.struct("fetched_at", "run_id")
+    series = idle.groupBy((F.col("nth") - F.col("nth_idle")).alias("series")).agg(
+        F.min(run).alias("first"),
+        F.max(run).alias("last"),
+        F.count(F.lit(1)).alias("run_count"),
+        F.count_if(F.col("status") == "error").alias("error_count"),
+        F.max("nth").alias("last_nth"),
+    )
+    # ``newest`` is a single row.
+    return (
+        series.filter(F.col("run_count") >= min_runs)
+        .join(F.broadcast(newest), F.col("last_nth") <= F.col("newest"))
+        .select(
+            F.col("first.run_id").alias("first_run_id"),
+            F.col("last.run_id").alias("last_run_id"),
+            F.col("first.fetched_at").alias("first_fetched_at"),
+            F.col("last.fetched_at").alias("last_fetched_at"),
+            "run_count",
+            "error_count",
+            (F.col("last_nth") == F.col("newest")).alias("ongoing"),
+        )
+    )
+
+
+def uncovered_stretches(raw: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Each longest stretch within a listed sensor's record that none of its readings covers.
+
+    A reading covers the time from ``period_from`` up to ``period_to``. Readings are compared
+    within their UTC day; how far earlier days reach comes from one row per sensor and day,
+    so a sensor with a long record is spread over many tasks.
+    """
+    spans = raw.join(sized_broadcast(sensors.select("sensor_id")), "sensor_id", "left_semi").select(
+        "sensor_id", "period_from", "period_to"
+    )
+    # Both ends of the record, in case the readings there cover no time.
+    record = spans.groupBy("sensor_id").agg(F.min("period_from").alias("lo"), F.max("period_to").alias("hi"))
+    ends = record.filter("lo < hi").select("sensor_id", F.explode(F.array("lo", "hi")).alias("period_from"))
+    covers = (
+        spans.filter("period_from < period_to")
+        .unionByName(ends.withColumn("period_to", F.col("period_from")))
+        .withColumn("day", F.to_date("period_from"))
+    )
+    before = lambda *order: Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reach = (
+        covers.groupBy("sensor_id", "day")
+        .agg(F.max("period_to").alias("_to"))
+        .select("sensor_id", "day", F.max("_to").over(before("day").partitionBy("sensor_id")).alias("_earlier"))
+    )
+    same_day = F.max("period_to").over(before("period_from", "period_to").partitionBy("sensor_id", "day"))
+    return (
+        covers.join(reach, ["sensor_id", "day"])
+        .withColumn("covered_to", F.greatest("_earlier", same_day))
+        .filter(F.col("covered_to") < F.col("period_from"))
+        .select("sensor_id", F.col("covered_to").alias("datetime_from"), F.col("period_from").alias("datetime_to"))
+    )
+
+
 def _interval_seconds(text: F.Column) -> F.Column:
     parts = F.split(text, ":")
     return (

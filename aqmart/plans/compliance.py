@@ -49,3 +49,13 @@ def ozone_8h_exceedances(spark: SparkSession, folder: str) -> DataFrame:
 
 def air_quality_index(spark: SparkSession, folder: str) -> DataFrame:
     return compliance.air_quality_index(Context(spark, folder).fact())
+
+
+def dominant_pollutants(spark: SparkSession, folder: str) -> DataFrame:
+    c = Context(spark, folder)
+    return compliance.dominant_pollutants(c.fact(), c.t.sites)
+
+
+def unreliable_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    c = Context(spark, folder)
+    return compliance.unreliable_verdicts(c.fact(), c.t.limit_rules, c.t.sites, c.t.pollutants)

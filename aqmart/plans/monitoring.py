@@ -41,3 +41,8 @@ def page_truncation(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.duplicate_deliveries(Context(spark, folder).t.reading_deliveries)
+
+
+def no_new_data_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    c = Context(spark, folder)
+    return monitoring.no_new_data_alerts(c.t.reading_deliveries, c.ledger())
