@@ -10,13 +10,16 @@ derived table is rebuilt from the logs, never updated in place.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aqmart import schemas
 from aqmart.functions.joins import sized_broadcast
 from aqmart.operators import compliance, marts, quality, staging
 from aqmart.sources import payload
+from aqmart.sources.requests import HttpTransport, Transport, fetch_responses
 from aqmart.sources.tables import Tables
 from aqmart.warehouse import DIMENSIONS, EMPTIED_BY_RESET, EMPTIED_IF_THERE, Warehouse, in_days, utc_day, utc_month
 
@@ -25,6 +28,24 @@ class QualityGateFailed(RuntimeError):
     """Raised after the check results are stored when any check failed."""
 
 
+class FetchFailed(RuntimeError):
+    """Raised after a fetch run is recorded as ``error``; none of its readings are loaded."""
+
+
+class FetchedTables:
+    """A warehouse's own fetched responses, together with the collectors' tables if there are any."""
+
+    def __init__(self, wh: Warehouse, collected: Tables | None = None):
+        self.api_responses = wh.read("api_responses")
+        if collected is None:
+            self.reading_deliveries = wh.spark.createDataFrame([], schemas.READING_DELIVERIES)
+            self.fetch_runs = wh.spark.createDataFrame([], schemas.FETCH_RUNS)
+        else:
+            self.api_responses = self.api_responses.unionByName(collected.api_responses)
+            self.reading_deliveries = collected.reading_deliveries
+            self.fetch_runs = collected.fetch_runs
+
+
 def _counts(wh: Warehouse, names: list[str]) -> DataFrame:
     rows = [(name, wh.read(name).count()) for name in names]
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
@@ -230,15 +251,56 @@ def quality_run(
     return stored
 
 
+def _run_event(
+    wh: Warehouse, run_id: str, status: str, now: dt.datetime, source: str, message: str, batch: str
+) -> DataFrame:
+    """A ledger event of a run that has no window of its own."""
+    return wh.spark.createDataFrame(
+        [(run_id, status, now, now, source, now, now, message, batch)],
+        "run_id string, status string, event_at timestamp, fetched_at timestamp, source_name string, "
+        "datetime_from timestamp, datetime_to timestamp, message string, batch string",
+    )
+
+
+def fetch_and_load(
+    plan: DataFrame,
+    wh: Warehouse,
+    run_id: str,
+    now: dt.datetime,
+    connect: Callable[[], Transport] = HttpTransport,
+    collected: Tables | None = None,
+) -> DataFrame:
+    """Fetch the planned requests, land the responses, then merge what was landed into staging.
+
+    ``run_id`` must be new. The ledger shows the run as ``running``, then ``success`` or
+    ``error``. If the provider cannot be reached (no API key, say) or any request fails for
+    good, nothing is loaded and ``FetchFailed`` is raised. A warehouse that also loads the
+    collectors' tables passes them as ``collected``. Returns the raw readings.
+    """
+    event = lambda status, message, batch: wh.write(
+        _run_event(wh, run_id, status, now, "aq-feed", message, batch), "run_ledger", only_touched=True
+    )
+    event("running", "fetching", f"{run_id}-start")
+    try:
+        responses = fetch_responses(plan, run_id, now, connect(), follow_pages=True)
+        wh.write(responses.withColumn("batch", F.col("run_id")), "api_responses", only_touched=True)
+        outcomes = ingest_run(FetchedTables(wh, collected), wh, now)
+        outcome = outcomes.filter(F.col("run_id") == run_id).first()
+    except Exception as error:
+        event("error", f"{type(error).__name__}: {error}", run_id)
+        raise FetchFailed(f"run {run_id} failed") from error
+    if outcome is None:
+        event("success", "nothing to fetch", run_id)
+    elif outcome["status"] == "error":
+        raise FetchFailed(f"run {run_id} has responses that were rejected")
+    return wh.read("raw_readings")
+
+
 def _record_failure(tables: Tables, wh: Warehouse, now: dt.datetime, error: Exception) -> None:
     """Record the failed job in the ledger, and close the runs that it left waiting as ``error``."""
     text = f"{type(error).__name__}: {error}"
     job = f"job-{now:%Y%m%dT%H%M%S%f}"
-    own = wh.spark.createDataFrame(
-        [(job, "error", now, now, "run_all", now, now, text, job)],
-        "run_id string, status string, event_at timestamp, fetched_at timestamp, source_name string, "
-        "datetime_from timestamp, datetime_to timestamp, message string, batch string",
-    )
+    own = _run_event(wh, job, "error", now, "run_all", text, job)
     waiting = pending_runs(tables, wh).select("run_id", F.lit("error").alias("status"), F.lit(text).alias("message"))
     ledger = staging.run_ledger_state(ledger_events(tables, wh))
     events = _status_events(waiting, ledger, tables.api_responses, now).unionByName(own).checkpoint(eager=True)

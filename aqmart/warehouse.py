@@ -37,6 +37,13 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
     "pollutants": ("mart", schemas.POLLUTANTS, [], schemas.POLLUTANTS.fieldNames()),
     "sensors": ("mart", schemas.SENSORS, [], schemas.SENSORS.fieldNames()),
     "limit_rules": ("mart", schemas.LIMIT_RULES, [], schemas.LIMIT_RULES.fieldNames()),
+    # Responses as fetched, one partition per run.
+    "api_responses": (
+        "staging",
+        _with(schemas.API_RESPONSES, ("batch", StringType())),
+        ["batch"],
+        schemas.API_RESPONSES.fieldNames(),
+    ),
     "landing_log": (
         "staging",
         _with(schemas.READING_DELIVERIES, ("month", StringType()), ("batch", StringType())),
@@ -129,6 +136,7 @@ EMPTIED_BY_RESET = [
 ]
 # Emptied as well, if a job has written them.
 EMPTIED_IF_THERE = [
+    "api_responses",
     "rejects",
     "ingested_runs",
     "merged_until",
