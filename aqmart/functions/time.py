@@ -50,3 +50,10 @@ def hours_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in hours as a double, exact to the microsecond."""
     micros = F.unix_micros(later) - F.unix_micros(earlier)
     return micros.cast("double") / F.lit(3_600_000_000.0)
+
+
+def interval_seconds(text: Column) -> Column:
+    """Seconds of an ``HH:MM:SS`` interval; null for zero and for any other text."""
+    parts = F.split(F.when(text.rlike(r"^\d{2,4}:\d{2}:\d{2}$"), text), ":")
+    hours, minutes, seconds = (parts.getItem(i).cast("int") for i in range(3))
+    return F.nullif(hours * 3600 + minutes * 60 + seconds, F.lit(0))

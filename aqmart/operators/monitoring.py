@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aqmart.functions.joins import sized_broadcast
 from aqmart.functions.quantiles import lower_median
 from aqmart.functions.ranking import ranked
-from aqmart.functions.time import hours_between
+from aqmart.functions.time import hours_between, interval_seconds
 from aqmart.operators.marts import is_valid_reading
 from aqmart.operators.staging import RAW_KEY, first_arrivals
 
@@ -204,15 +204,6 @@ def uncovered_stretches(raw: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def _interval_seconds(text: F.Column) -> F.Column:
-    parts = F.split(text, ":")
-    return (
-        parts.getItem(0).cast("int") * 3600
-        + parts.getItem(1).cast("int") * 60
-        + parts.getItem(2).cast("int")
-    )
-
-
 def sensor_intervals(raw: DataFrame) -> DataFrame:
     """Each sensor's most frequent period interval (ties: the greatest text)."""
     counts = raw.filter(F.col("period_interval").isNotNull()).groupBy(
@@ -226,7 +217,7 @@ def sensor_intervals(raw: DataFrame) -> DataFrame:
 def sensor_completeness(raw: DataFrame) -> DataFrame:
     """Share of a UTC day's expected periods that have a valid reading, per sensor."""
     interval = sensor_intervals(raw).select(
-        "sensor_id", (F.lit(86_400) / _interval_seconds(F.col("period_interval"))).alias("_expected")
+        "sensor_id", (F.lit(86_400) / interval_seconds(F.col("period_interval"))).alias("_expected")
     )
     daily = raw.groupBy("sensor_id", F.to_date("period_from").alias("day")).agg(
         F.count(F.lit(1)).alias("received"), F.count_if(is_valid_reading()).alias("valid")

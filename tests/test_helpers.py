@@ -35,3 +35,11 @@ def test_ranked_is_consecutive_and_ordered(spark):
     assert [(r.v, r.k) for r in out] == sorted(((v, k) for k, v in rows), key=lambda t: (t[0], [-ord(c) for c in t[1]]))
     top = ranked(df, [F.asc("v"), F.desc("k")], n=3).orderBy("rank_no").collect()
     assert [r.k for r in top] == [r.k for r in out[:3]]
+
+
+def test_interval_seconds_of_odd_texts(spark):
+    from aqmart.functions.time import interval_seconds
+
+    texts = {"01:00:00": 3600, "00:00:30": 30, "00:00:00": None, "1 hour": None, "": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", interval_seconds(F.col("t")))
+    assert dict(map(tuple, rows.collect())) == texts
