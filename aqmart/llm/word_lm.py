@@ -1,6 +1,6 @@
 """Scores texts with a word-pair model whose counts live in a log-frequency Bloom filter.
 
-A pair of neighbouring words that occurs c times is stored as floor(log2(c)) entries
+A pair of neighbouring words that occurs c times is stored as 1 + floor(log2(c)) entries
 (pair, 1), (pair, 2), ...; a pair's count is read back by probing for one level after
 the other until a probe fails. The filter is built in segments: all entries of a pair
 lie in the segment that its hash names, so each segment is built by one task from one
@@ -83,11 +83,11 @@ class CountFilter:
     @classmethod
     def segment(cls, marks: np.ndarray, counts: np.ndarray) -> bytes:
         """One segment that holds these pairs."""
-        entries = int(np.log2(np.maximum(counts, 1)).astype(np.int64).sum())
+        entries = len(counts) + int(np.log2(np.maximum(counts, 1)).astype(np.int64).sum())
         size = max(64, _power_of_two(entries * BITS_PER_ENTRY))
         bits, level = np.zeros(size, bool), 1
         while len(marks):
-            often = counts >= 2**level
+            often = counts >= 2 ** (level - 1)
             marks, counts = marks[often], counts[often]
             start, step = cls.probes(marks, level)
             for k in range(PROBES):
@@ -114,7 +114,7 @@ class CountFilter:
 
 def middle_counts(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that so many entries stand for; 0 without entries."""
-    return np.where(levels > 0, 1.5 * 2.0**levels, 0.0)
+    return np.where(levels > 0, 0.75 * 2.0**levels - 0.5, 0.0)
 
 
 def _power_of_two(x: float) -> int:
