@@ -164,11 +164,18 @@ class CharacterModels:
         return -total / np.maximum(n, 1)[:, None], np.where(letters > 0, n, 0)
 
 
-def fit_models(labelled: DataFrame, order: int = 4, sample_docs: int = 8000) -> CharacterModels:
-    """Models of the languages in ``lang``, from about ``sample_docs`` whole documents chosen by hash."""
+def sample_labelled(labelled: DataFrame, sample_docs: int) -> tuple[DataFrame, DataFrame]:
+    """About ``sample_docs`` whole documents chosen by hash to fit models on, and up to a quarter as many others to test them."""
     labelled = labelled.where("lang is not null and text is not null")
     share = sample_docs / max(labelled.count(), 1)
-    chosen = labelled.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < share * 1.25 * 1_000_000
+    # Equal texts fall on the same side.
+    apart = F.pmod(F.xxhash64(F.lit("test"), "text"), F.lit(5)) == 0
+    return labelled.where(drawn & ~apart), labelled.where(drawn & apart)
+
+
+def fit_models(chosen: DataFrame, order: int = 4) -> CharacterModels:
+    """Models of the languages in ``lang``."""
     counts = count_grams(chosen, order).toArrow()
     lang = np.array(counts["lang"].to_pylist(), object)
     langs = sorted(set(lang))
@@ -193,13 +200,15 @@ def identify_languages(
     ``entropy`` (nats per character) and ``accepted``.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``. A document is accepted if its
-    entropy is at most ``tolerance`` times the 99th percentile of the labelled documents
-    that are predicted as the same language, short texts being allowed more.
+    entropy is at most ``tolerance`` times the 99th percentile of labelled documents of that
+    language, short texts being allowed more. These are predicted as what their label says,
+    and no model was fitted on them. A language without any has the highest limit of the others.
     """
     spark = docs.sparkSession
-    models = spark.sparkContext.broadcast(fit_models(labelled, order, sample_docs))
+    fitted, tested = sample_labelled(labelled, sample_docs)
+    models = spark.sparkContext.broadcast(fit_models(fitted, order))
 
-    def predict(batches):
+    def predict(batches, carried):
         model = models.value
         for batch in groups(batches, "content"):
             if model.langs:
@@ -218,17 +227,18 @@ def identify_languages(
                 [*carried, "lang_pred", "score", "entropy", "n_scored"],
             )
 
-    carried = list(carry)
-    source = as_bytes(docs, *carried)
-    schema = ", ".join(f"{c} {dict(source.dtypes)[c]}" for c in carried)
-    found = source.mapInArrow(predict, schema + ", lang_pred string, score double, entropy double, n_scored long")
-    found = found.checkpoint()
-    usual = found.where("n_scored >= 50").groupBy("lang_pred").agg(F.percentile_approx("entropy", 0.99, 1000).alias("usual"))
+    def predicted(texts: DataFrame, *carried: str) -> DataFrame:
+        source = as_bytes(texts, *carried)
+        schema = "".join(f"{c} {dict(source.dtypes)[c]}, " for c in carried)
+        return source.mapInArrow(lambda batches: predict(batches, carried), schema + "lang_pred string, score double, entropy double, n_scored long")
+
+    found = predicted(docs, *carry)
+    usual = predicted(tested, "lang").where("n_scored >= 50 and lang = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("entropy", 0.99, 1000).alias("usual"))
     limits = {r["lang_pred"]: r["usual"] for r in usual.collect()}  # one row per language
-    limit = F.lit(None).cast("double")
+    limit = F.lit(max(limits.values(), default=float("inf")) * tolerance)
     for lang, usual_entropy in limits.items():
         limit = F.when(F.col("lang_pred") == lang, F.lit(usual_entropy * tolerance)).otherwise(limit)
-    allowed = F.coalesce(limit, F.lit(float("inf"))) + 20 / F.greatest("n_scored", F.lit(1))
+    allowed = limit + 20 / F.greatest("n_scored", F.lit(1))
     return found.withColumn("accepted", (F.col("n_scored") > 0) & (F.col("entropy") <= allowed)).drop("n_scored")
 
 
@@ -236,5 +246,5 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The documents whose language is accepted, columns as they are; learns from their ``lang``."""
     named = docs.select("text", F.xxhash64("text").alias("text_key"))
     found = identify_languages(named, docs, carry=("text_key",))
-    rejected = found.where("not accepted").select("text_key").distinct()
+    rejected = found.where("not accepted").select("text_key").distinct().checkpoint()
     return docs.join(sized_broadcast(rejected), F.xxhash64("text") == F.col("text_key"), "left_anti")
