@@ -3,9 +3,10 @@
 A passage counts as a leak if its shingles of five words, weighted by their length, agree
 with an item's to at least ``similarity``. Such a passage shares a shingle with the item,
 so windows as long as the item are laid wherever a document has one of its shingles, in
-the same alignment. Windows and items get 64-bit SimHash fingerprints. Fingerprints within
-``RADIUS`` bits agree fully in at least one of ``RADIUS + 1`` blocks, so a join on blocks
-finds every such pair, and the exact similarity decides.
+the same alignment. A window that is similar enough lacks at most ``1 - similarity`` of an
+item's weight. So it holds at least one of any shingles that weigh more than that together;
+the item's rarest ones are taken. A join on these finds every such pair, and the exact
+similarity decides.
 
 Words are compared in lower case without punctuation. Null and empty texts have no
 windows; items of fewer than five words are too short to be told from chance and are left
@@ -14,39 +15,32 @@ out. Repeated documents are reported each, repeated items once per item id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqmart.functions.joins import sized_broadcast
 from aqmart.llm.license_scan import word_array
 
 SHINGLE = 5
-RADIUS = 7
-_BLOCK_BITS = 64 // (RADIUS + 1)
 
 
 def _shingle_hash(words: str, pos: str) -> Column:
     return F.xxhash64(*(F.get(words, F.col(pos) + k) for k in range(SHINGLE)))
 
 
-def _fingerprint(words: Column) -> Column:
-    """SimHash: each bit is the majority of that bit over the words' hashes."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    ones = lambda bit: F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
-    # Literals keep each bit apart from the next without an overflow check.
-    bit = lambda acc, b: acc.bitwiseOR(F.when(ones(b) * 2 > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(0))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), bit)
-
-
 def _shingles(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - SHINGLE + 1)
     return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i, SHINGLE), " ")))
 
 
-def _blocks(fingerprint: str) -> Column:
-    """(number, bits) of each block of a fingerprint."""
-    part = lambda k: F.shiftrightunsigned(fingerprint, k * _BLOCK_BITS).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
-    return F.explode(F.array(*(F.struct(F.lit(k).alias("number"), part(k).alias("bits")) for k in range(RADIUS + 1))))
+def _telling_shingles(items: DataFrame, similarity: float) -> DataFrame:
+    """The items, once for each of the rarest shingles that no similar window lacks all of."""
+    single = items.select("item", "item_id", "there", F.explode("there").alias("telling"))
+    single = single.withColumn("holders", F.count("*").over(Window.partitionBy("telling")))
+    before = Window.partitionBy("item").orderBy("holders", "telling").rowsBetween(Window.unboundedPreceding, -1)
+    single = single.withColumn("lighter", F.coalesce(F.sum(F.length("telling")).over(before), F.lit(0)))
+    # The margin keeps rounding from leaving out a shingle.
+    return single.where(F.col("lighter") <= (1 - similarity) * _weight(F.col("there")) + 1e-6).select("item_id", "there", "telling")
 
 
 def _weight(shingles: Column) -> Column:
@@ -61,7 +55,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, c
     """
     items = benchmark.select("item_id", word_array(F.col("text")).alias("item_words"))
     items = items.where(F.size("item_words") >= SHINGLE).distinct()
-    items = items.select("item_id", "item_words", _fingerprint(F.col("item_words")).alias("item_print")).checkpoint()
+    items = items.withColumn("item", F.monotonically_increasing_id()).withColumn("there", _shingles(F.col("item_words"))).checkpoint()
     anchors = items.select("item_words", F.size("item_words").alias("length"), F.posexplode("item_words").alias("at", "word"))
     anchors = anchors.where(F.col("at") <= F.col("length") - SHINGLE)
     anchors = anchors.select(_shingle_hash("item_words", "at").alias("shingle"), "at", "length").distinct()
@@ -77,18 +71,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, c
         .distinct()
         # Stored, as conditions on what follows would otherwise be checked for every word.
         .checkpoint()
-        .withColumn("print", _fingerprint(F.col("window")))
-        .checkpoint()
-        .withColumn("block", _blocks("print"))
+        .where(F.size("window") >= SHINGLE)
+        .select("row", "carried", "start", "length", _shingles(F.col("window")).alias("here"))
+        .withColumn("shingle", F.explode("here"))
     )
-    indexed = items.withColumn("item_block", _blocks("item_print"))
-    near = (F.col("block") == F.col("item_block")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    here, there = _shingles(F.col("window")), _shingles(F.col("item_words"))
+    telling = _telling_shingles(items, similarity).checkpoint()
     shared = _weight(F.array_intersect("here", "there")) / _weight(F.array_union("here", "there"))
     return (
-        windows.join(sized_broadcast(indexed), near)
-        .where(F.size("window") >= SHINGLE)
-        .select("row", "carried", "item_id", "start", "length", here.alias("here"), there.alias("there"))
+        windows.join(sized_broadcast(telling), F.col("shingle") == F.col("telling"))
         .withColumn("similarity", shared)
         .where(F.col("similarity") >= similarity)
         .groupBy("row", "carried", "item_id")
