@@ -164,13 +164,15 @@ class CharacterModels:
         return -total / np.maximum(n, 1)[:, None], np.where(letters > 0, n, 0)
 
 
-def sample_labelled(labelled: DataFrame, sample_docs: int) -> tuple[DataFrame, DataFrame]:
-    """About ``sample_docs`` whole documents chosen by hash to fit models on, and up to a quarter as many others to test them."""
-    labelled = labelled.where("lang is not null and text is not null")
-    share = sample_docs / max(labelled.count(), 1)
-    drawn = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < share * 1.25 * 1_000_000
+def sample_labelled(labelled: DataFrame, docs_per_language: int) -> tuple[DataFrame, DataFrame]:
+    """About ``docs_per_language`` whole documents of each language, chosen by hash, to fit models on, and
+    up to a quarter as many others to test them. Languages of fewer than 20 documents have none to test."""
+    labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sizes = labelled.groupBy(F.col("lang").alias("counted")).agg(F.count("*").alias("held")).checkpoint()
+    labelled = labelled.join(sized_broadcast(sizes), F.col("lang") == F.col("counted"))
+    drawn = F.pmod(F.xxhash64("text", "doc_id"), F.lit(10**9)) / 1e9 < 1.25 * docs_per_language / F.col("held")
     # Equal texts fall on the same side.
-    apart = F.pmod(F.xxhash64(F.lit("test"), "text"), F.lit(5)) == 0
+    apart = (F.pmod(F.xxhash64(F.lit("test"), "text"), F.lit(5)) == 0) & (F.col("held") >= 20)
     return labelled.where(drawn & ~apart), labelled.where(drawn & apart)
 
 
@@ -192,7 +194,7 @@ def identify_languages(
     docs: DataFrame,
     labelled: DataFrame,
     order: int = 4,
-    sample_docs: int = 8000,
+    docs_per_language: int = 2000,
     tolerance: float = 1.35,
     carry: tuple[str, ...] = ("doc_id",),
 ) -> DataFrame:
@@ -205,7 +207,7 @@ def identify_languages(
     and no model was fitted on them. A language without any has the highest limit of the others.
     """
     spark = docs.sparkSession
-    fitted, tested = sample_labelled(labelled, sample_docs)
+    fitted, tested = sample_labelled(labelled, docs_per_language)
     models = spark.sparkContext.broadcast(fit_models(fitted, order))
 
     def predict(batches, carried):
