@@ -203,6 +203,19 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies of smaller id, columns as they are."""
-    copies = link_documents(docs, size, percent).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(sized_broadcast(copies.checkpoint()), F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """The documents without near copies of smaller id, columns as they are.
+
+    Rows are told apart by id and text, as ids may be null, repeated or shared by different
+    texts. Of rows that agree in both, one stays; texts without words all stay.
+    """
+    key = F.xxhash64("doc_id", "text")
+    linked = link_documents(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text"), size, percent)
+    rows = linked.where("n_shingles > 0").groupBy(F.col("doc_id.key").alias("row_key"))
+    found = rows.agg(F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("n"))
+    found = found.where("copy or n > 1").select("row_key", "copy").checkpoint()
+    single = docs.join(sized_broadcast(found.select("row_key")), key == F.col("row_key"), "left_anti")
+    repeated = found.where("not copy").select("row_key")
+    if repeated.isEmpty():
+        return single
+    repeated = docs.join(sized_broadcast(repeated), key == F.col("row_key")).dropDuplicates(["row_key"]).drop("row_key")
+    return single.unionByName(repeated)
