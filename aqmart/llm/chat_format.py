@@ -77,7 +77,7 @@ def format_conversations(messages: DataFrame, learn_from: str = "assistant") ->
     ``messages`` has ``tree``, ``id``, ``parent`` (an ``id`` of the tree or null), ``role``,
     ``text`` and ``score``.
     """
-    messages = messages.dropDuplicates(["tree", "id"])
+    messages = messages.select("tree", "id", "parent", "role", "text", "score").dropDuplicates(["tree", "id"])
     path = best_paths(messages).withColumnsRenamed({"tree": "t", "id": "i"})
     head = F.concat(F.lit(START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))
     turn = F.struct((-F.col("back")).alias("nth"), head.alias("head"), escape(F.coalesce("text", F.lit(""))).alias("body"), (F.col("role") == learn_from).alias("learn"))

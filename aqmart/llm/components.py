@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,15 +11,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger neighbours to
     the smallest one it knows, then its smaller ones. Both keep the components and end
-    in stars; the number of passes grows with the logarithm of the longest chain. Nodes
-    are grouped by a window, so a node with very many links is no single row.
+    in stars; the number of passes grows with the logarithm of the longest chain. The
+    smallest neighbour is found by partial aggregation and joined back, so the links of a
+    node with very many of them never have to meet in one task.
     """
 
     def star(edges: DataFrame, larger: bool) -> DataFrame:
         if larger:
             edges = edges.union(edges.select("b", "a"))
-        least = F.least("a", F.min("b").over(Window.partitionBy("a")))
-        edges = edges.withColumn("least", least)
+        least = edges.groupBy("a").agg(F.min("b").alias("least"))
+        edges = edges.join(least, "a").select("a", "b", F.least("a", "least").alias("least"))
         keep = edges.where("b > a") if larger else edges.union(edges.select("a", "a", "least"))
         return keep.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqmart.functions.joins import sized_broadcast
+from aqmart.llm.columns import free_name
 from aqmart.llm.license_scan import word_array
 
 SHINGLE = 5
@@ -89,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, c
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents that hold no passage of a benchmark item, columns as they are."""
-    key = F.xxhash64("text")
-    leaks = find_leaks(docs.withColumn("text_key", key).select("text", "text_key"), benchmark, similarity, ("text_key",))
-    leaks = sized_broadcast(leaks.select("text_key").distinct().checkpoint())
-    return docs.join(leaks, key == F.col("text_key"), "left_anti")
+    key, name = F.xxhash64("text"), free_name(docs, "text_key")
+    leaks = find_leaks(docs.select("text", key.alias(name)), benchmark, similarity, (name,))
+    leaks = sized_broadcast(leaks.select(name).distinct().checkpoint())
+    return docs.join(leaks, key == F.col(name), "left_anti")

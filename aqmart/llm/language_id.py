@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqmart.functions.joins import sized_broadcast
+from aqmart.llm.columns import free_name
 from aqmart.llm.words import as_bytes, groups, per_text
 
 DISCOUNT = 0.75
@@ -246,7 +247,8 @@ def identify_languages(
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """The documents whose language is accepted, columns as they are; learns from their ``lang``."""
-    named = docs.select("text", F.xxhash64("text").alias("text_key"))
-    found = identify_languages(named, docs, carry=("text_key",))
-    rejected = found.where("not accepted").select("text_key").distinct().checkpoint()
-    return docs.join(sized_broadcast(rejected), F.xxhash64("text") == F.col("text_key"), "left_anti")
+    key = free_name(docs, "text_key")
+    named = docs.select("text", F.xxhash64("text").alias(key))
+    found = identify_languages(named, docs, carry=(key,))
+    rejected = found.where("not accepted").select(key).distinct().checkpoint()
+    return docs.join(sized_broadcast(rejected), F.xxhash64("text") == F.col(key), "left_anti")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqmart.functions.joins import sized_broadcast
+from aqmart.llm.columns import free_name
 from aqmart.llm.components import connected_components
 from aqmart.llm.words import as_bytes, find_words, groups, mix
 
@@ -78,16 +79,17 @@ class Bands:
 
 
 def block_keys(found: np.ndarray, band: int, differing: int) -> np.ndarray:
-    """One key for each block. Empty blocks agree by chance: a few more blocks than needed
-    are made, and up to that many empty ones are left out without losing the guarantee."""
-    spare = 1 + differing // 10
+    """One key for each block. Empty blocks agree by chance: more blocks than needed are
+    made, and the first that many empty ones are left out. Two sets that agree only in
+    empty blocks still share the last of these, so the guarantee stays; small sets get
+    more spare blocks, as more of theirs are empty."""
+    spare = 4 + differing // (3 if differing < 32 else 8)
     n = differing + 1 + spare
     edges = np.arange(1, n, dtype=np.uint64) * np.uint64((2**64 - 1) // n)
     at = np.concatenate([[0], np.searchsorted(found, edges), [len(found)]])
     parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(mix(found + _FACTOR))])
     keys = mix((parity[at[1:]] ^ parity[at[:-1]]) + mix(np.arange(n, dtype=np.uint64) + np.uint64(band << 32)))
-    filled = at[1:] > at[:-1]
-    return keys[filled] if n - filled.sum() <= spare else keys
+    return np.delete(keys, np.flatnonzero(at[1:] == at[:-1])[:spare])
 
 
 def describe_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -167,6 +169,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     Two documents link if their sets of ``size``-word shingles have a Jaccard similarity of
     at least ``percent`` hundredths.
     """
+    docs = docs.select("doc_id", "text")
     described = describe_sets(docs, size).checkpoint()
     sets = described.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("holder"), *(F.first(c).alias(c) for c in ["n", *SKETCH]))
     sets = sets.checkpoint()
@@ -187,6 +190,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     placed = met.select("key", "print", "larger").join(known, F.col("print") == F.col("node"), "left")
     placed = placed.select("key", "print", "larger", F.coalesce("component", "print").alias("group"))
+    # Blocks whose sets are all linked by now have nothing left to compare.
+    block = Window.partitionBy("key")
+    placed = placed.withColumn("least", F.min("group").over(block)).withColumn("most", F.max("group").over(block))
+    placed = placed.where("least != most").drop("least", "most").checkpoint()
     left = placed.join(side("a"), F.col("print") == F.col("a")).drop("print").withColumnsRenamed({"group": "a_group", "larger": "a_larger"})
     right = placed.join(side("b"), F.col("print") == F.col("b")).drop("print").withColumnsRenamed({"group": "b_group", "larger": "b_larger", "key": "b_key"})
     apart = (F.col("key") == F.col("b_key")) & (F.col("a") < F.col("b")) & (F.col("a_group") != F.col("b_group"))
@@ -213,9 +220,11 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     rows = linked.where("n_shingles > 0").groupBy(F.col("doc_id.key").alias("row_key"))
     found = rows.agg(F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("n"))
     found = found.where("copy or n > 1").select("row_key", "copy").checkpoint()
-    single = docs.join(sized_broadcast(found.select("row_key")), key == F.col("row_key"), "left_anti")
-    repeated = found.where("not copy").select("row_key")
+    name = free_name(docs, "row_key")
+    found = found.withColumnRenamed("row_key", name)
+    single = docs.join(sized_broadcast(found.select(name)), key == F.col(name), "left_anti")
+    repeated = found.where("not copy").select(name)
     if repeated.isEmpty():
         return single
-    repeated = docs.join(sized_broadcast(repeated), key == F.col("row_key")).dropDuplicates(["row_key"]).drop("row_key")
+    repeated = docs.join(sized_broadcast(repeated), key == F.col(name)).dropDuplicates([name]).drop(name)
     return single.unionByName(repeated)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aqmart.functions.joins import sized_broadcast
+from aqmart.llm.columns import free_name
 
 #: In the order in which spans that start at the same place are listed. The second
 #: number is the group that holds the value, the third the value's least length.
@@ -24,7 +25,7 @@ KINDS = {
     "assign": (ASSIGNMENT, 2, 12),
     "access": (r"AKIA[A-Z0-9]{14,}", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
-    "mixed": (r"(?<![A-Za-z0-9+/_-])(?!AKIA|[0-9a-f]{16})(?=[0-9+/_-]{0,40}[A-Za-z])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,}", 0, 20),
+    "mixed": (r"(?<![A-Za-z0-9+/_-])(?!AKIA|[0-9a-f]{16})(?=[0-9+/_-]*+[A-Za-z])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}", 0, 20),
 }
 #: Kinds that count whatever their ownership; other kinds only where they look live.
 CERTAIN = ("assign", "access", "hex")
@@ -134,8 +135,9 @@ def redact_secrets(docs: DataFrame, owner_col: str = "source", repository_col: s
         F.col(owner_col).alias("owner"), F.col(repository_col).alias("repository"), "text", F.xxhash64("text").alias("text_key")
     )
     found = scan_secrets(named, "owner", "repository", carry=("text_key",)).where(F.size("spans") > 0)
-    found = found.select("text_key", F.transform("spans", lambda s: s.dropFields("kind", "value")).alias("secret_spans"))
-    found = sized_broadcast(found.dropDuplicates(["text_key"]).checkpoint(), row_limit=200_000)
+    key, spans = free_name(docs, "text_key"), free_name(docs, "secret_spans")
+    found = found.select(F.col("text_key").alias(key), F.transform("spans", lambda s: s.dropFields("kind", "value")).alias(spans))
+    found = sized_broadcast(found.dropDuplicates([key]).checkpoint(), row_limit=200_000)
     text = F.col("text")
     step = lambda acc, s: F.struct(
         F.when(s["start"] < acc["at"], acc["out"])
@@ -151,6 +153,6 @@ def redact_secrets(docs: DataFrame, owner_col: str = "source", repository_col: s
     )
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     rest = lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))
-    clean = F.when(F.col("secret_spans").isNull(), text).otherwise(F.aggregate("secret_spans", start, step, rest))
-    joined = docs.join(found, F.xxhash64("text") == F.col("text_key"), "left")
+    clean = F.when(F.col(spans).isNull(), text).otherwise(F.aggregate(spans, start, step, rest))
+    joined = docs.join(found, F.xxhash64("text") == F.col(key), "left")
     return joined.select(*(clean.alias("text") if c == "text" else docs[c] for c in docs.columns))
