@@ -7,11 +7,12 @@ shingles two sets of a given similarity may differ in depends on their size; set
 therefore joined per size band, each in its own band and, as the larger partner, in the
 band below. Every pair that is similar enough meets in some block; none is left out.
 
-Equal sets are one set from the start. Sets that meet in a block are first compared with
-two of that block's sets only, and joined into components. After that only pairs from
-different components are compared, so a large group of near copies does not turn into all
-its pairs. Before two sets are compared exactly, a 256-bit parity sketch rules out most
-others: its Hamming distance never exceeds the number of shingles by which they differ.
+Equal sets are one set from the start. Each set is first compared with one other that it
+meets in many blocks, and linked sets are joined into components. After that only pairs
+from different components are compared, so a large group of near copies does not turn into
+all its pairs. Before two sets are compared exactly, most others are ruled out: similar
+sets share as many blocks as there are spare ones, and the Hamming distance of their 256-bit
+parity sketches never exceeds the number of shingles by which they differ.
 
 Words are runs without ASCII white space, A-Z in lower case. A text with fewer words than
 a shingle is one shingle; null and empty texts have none and are linked with nothing.
@@ -31,6 +32,8 @@ from aqmart.llm.components import connected_components
 from aqmart.llm.words import as_bytes, find_words, groups, mix
 
 SKETCH = ["s0", "s1", "s2", "s3"]
+#: With about how many others one set is compared in one place.
+PARTNERS = 1000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -111,8 +114,9 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def meeting_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``key``, ``print`` and ``larger`` for blocks that several sets share, with the
-    smallest and largest fingerprint there."""
+    """``key``, ``print`` and ``need`` for blocks that several sets share, with the smallest
+    fingerprint there. ``need`` is the number of blocks that a similar set shares at least;
+    it is negative where the set stands in the band below its own, as the larger partner."""
 
     def emit(batches):
         bands, seen = Bands(percent), set()
@@ -125,28 +129,39 @@ def meeting_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 seen.add(name)
                 band = bands.band(len(found))
                 for larger in range(min(band, 1) + 1):
-                    keys = block_keys(found, band - larger, bands.differing(band - larger))
-                    rows.append((name, bool(larger), keys.view(np.int64)))
+                    differing = bands.differing(band - larger)
+                    keys = block_keys(found, band - larger, differing)
+                    need = len(keys) - differing
+                    rows.append((name, -need if larger else need, keys.view(np.int64)))
             if rows:
-                names, larger, keys = zip(*rows)
+                names, need, keys = zip(*rows)
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate(keys))
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(larger), lists], ["print", "larger", "keys"])
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(need, pa.int32()), lists], ["print", "need", "keys"])
 
-    keyed = as_bytes(docs).mapInArrow(emit, "print long, larger boolean, keys array<long>")
+    keyed = as_bytes(docs).mapInArrow(emit, "print long, need int, keys array<long>")
     block = Window.partitionBy("key")
     return (
-        keyed.select(F.explode("keys").alias("key"), "print", "larger")
+        keyed.select(F.explode("keys").alias("key"), "print", "need")
         .withColumn("low", F.min("print").over(block))
         .withColumn("high", F.max("print").over(block))
         .where("low != high")
+        .drop("high")
     )
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets are similar enough, compared exactly."""
-    pairs = pairs.distinct().checkpoint()
-    needed = pairs.select(F.col("a").alias("print")).union(pairs.select("b")).distinct()
-    holders = sets.join(needed, "print").select("holder").distinct()
+    """Those of the distinct pairs ``a``, ``b`` whose sets are similar enough, compared exactly.
+
+    The shingles of ``b`` travel once, to where those of ``a`` are. A set that many others
+    are compared with is copied to several places, each taking a share of them.
+    """
+    pairs = pairs.checkpoint()
+    places = pairs.groupBy("a").agg((F.count("*") / PARTNERS).cast("int").alias("more"))
+    place = F.pmod(F.xxhash64("b"), F.col("more") + 1).cast("int").alias("place")
+    pairs = pairs.join(places, "a").select("a", "b", place).checkpoint()
+    leads = pairs.select("a", "place", F.lit(0).alias("nth"), F.col("a").alias("print")).distinct()
+    routes = leads.union(pairs.select("a", "place", F.lit(1), "b")).checkpoint()
+    holders = sets.join(routes.select("print").distinct(), "print").select("holder").distinct()
 
     def collect(batches):
         for batch in groups(batches, "content"):
@@ -155,19 +170,34 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int,
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), np.concatenate(found).view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(prints), lists], ["print", "shingles"])
 
+    def compare(batches):
+        lead, there = None, None
+        for batch in batches:
+            flat, offsets = batch.column("shingles").flatten().to_numpy().view(np.uint64), batch.column("shingles").offsets.to_numpy()
+            offsets, links = offsets - offsets[0], []
+            for i, (a, place, nth, b) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "place", "nth", "print")))):
+                here = flat[offsets[i] : offsets[i + 1]]
+                if not nth:
+                    lead, there = (a, place), here.copy()
+                elif lead == (a, place):
+                    at = np.minimum(np.searchsorted(there, here), len(there) - 1)
+                    shared = int((there[at] == here).sum())
+                    if 100 * shared >= percent * (len(there) + len(here) - shared):
+                        links.append((a, b))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+
     texts = docs.join(sized_broadcast(holders.checkpoint()), F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
-    held = as_bytes(texts).mapInArrow(collect, "print long, shingles array<long>").join(needed, "print").dropDuplicates(["print"]).checkpoint()
-    side = lambda name: held.select(F.col("print").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    either = F.size("a_shingles") + F.size("b_shingles") - F.col("shared")
-    return pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", shared).where(100 * F.col("shared") >= percent * either).select("a", "b")
+    held = as_bytes(texts).mapInArrow(collect, "print long, shingles array<long>").join(sized_broadcast(routes), "print")
+    together = held.repartition("a", "place").sortWithinPartitions("a", "place", "nth")
+    return together.select("a", "place", "nth", "print", "shingles").mapInArrow(compare, "a long, b long").distinct()
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links lead to.
 
     Two documents link if their sets of ``size``-word shingles have a Jaccard similarity of
-    at least ``percent`` hundredths.
+    at least ``percent`` hundredths. An empty table gives no rows.
     """
     docs = docs.select("doc_id", "text")
     described = describe_sets(docs, size).checkpoint()
@@ -175,30 +205,30 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = sets.checkpoint()
     met = meeting_sets(docs, size, percent).checkpoint()
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("print").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ["n", *SKETCH]))
-
-    def may_link() -> object:
-        """The sketches allow for a pair that is similar enough."""
+    def may_link(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sketches allow for enough similarity."""
+        for name in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("print").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ["n", *SKETCH])), name)
         distance = sum(F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in SKETCH)
-        return distance * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
+        return pairs.where(distance * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b")
 
-    stars = met.select(F.explode(F.array("low", "high")).alias("a"), F.col("print").alias("b")).where("a != b").distinct()
-    stars = stars.join(side("a"), "a").join(side("b"), "b").where(may_link()).select("a", "b")
-    links = similar_pairs(stars, sets, docs, size, percent).checkpoint()
+    # First each set is compared with one other only: the one it meets most often as a block's smallest.
+    often = met.where("print != low").groupBy(F.col("print").alias("b"), F.col("low").alias("a")).agg(F.count("*").alias("blocks"))
+    stars = often.groupBy("b").agg(F.max_by("a", F.struct("blocks", "a")).alias("a"))
+    links = similar_pairs(may_link(stars), sets, docs, size, percent).checkpoint()
     known = connected_components(links)
 
-    placed = met.select("key", "print", "larger").join(known, F.col("print") == F.col("node"), "left")
-    placed = placed.select("key", "print", "larger", F.coalesce("component", "print").alias("group"))
+    placed = met.select("key", "print", "need").join(known, F.col("print") == F.col("node"), "left")
+    placed = placed.select("key", "print", "need", F.coalesce("component", "print").alias("group"))
     # Blocks whose sets are all linked by now have nothing left to compare.
     block = Window.partitionBy("key")
     placed = placed.withColumn("least", F.min("group").over(block)).withColumn("most", F.max("group").over(block))
     placed = placed.where("least != most").drop("least", "most").checkpoint()
-    left = placed.join(side("a"), F.col("print") == F.col("a")).drop("print").withColumnsRenamed({"group": "a_group", "larger": "a_larger"})
-    right = placed.join(side("b"), F.col("print") == F.col("b")).drop("print").withColumnsRenamed({"group": "b_group", "larger": "b_larger", "key": "b_key"})
-    apart = (F.col("key") == F.col("b_key")) & (F.col("a") < F.col("b")) & (F.col("a_group") != F.col("b_group"))
-    rest = left.join(right, apart & ~(F.col("a_larger") & F.col("b_larger")) & may_link()).select("a", "b")
-    links = links.union(similar_pairs(rest, sets, docs, size, percent))
+    side = lambda name: placed.select("key", F.col("print").alias(name), F.col("need").alias(f"{name}_need"), F.col("group").alias(f"{name}_group"))
+    apart = (F.col("a") < F.col("b")) & (F.col("a_group") != F.col("b_group")) & (F.greatest("a_need", "b_need") > 0)
+    need = F.max(F.greatest(F.abs("a_need"), F.abs("b_need")))
+    rest = side("a").join(side("b"), "key").where(apart).groupBy("a", "b").agg(F.count("*").alias("blocks"), need.alias("need"))
+    links = links.union(similar_pairs(may_link(rest.where("blocks >= need")), sets, docs, size, percent))
 
     groups_ = connected_components(links)
     named = sets.join(groups_, F.col("print") == F.col("node"), "left").select("print", "holder", F.coalesce("component", "print").alias("component"))
