@@ -13,10 +13,7 @@ each on its own. An empty table gives no rows.
 
 from __future__ import annotations
 
-import json
 import zlib
-from functools import lru_cache
-from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -24,76 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqmart.llm.tokens import WordEncoder, word_encoder
 from aqmart.llm.words import as_bytes, groups
 
-END_ID = 2
-#: Distinct words whose ids a worker remembers; a full memory starts anew.
-REMEMBERED = 300_000
-
-
-#: How byte-level vocabularies of this kind split a text before they merge bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
+__all__ = ["WordEncoder", "cut_documents", "pack_documents", "packed_sequences", "place_pieces", "plan_sequences"]
 
-class WordEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, remembering words seen before.
-
-    A byte-level vocabulary splits texts before it merges, and never across a single
-    space that a word follows, so such texts can be encoded word by word. Texts with
-    longer runs of white space are encoded whole. ``path`` names a byte-level vocabulary
-    in the JSON form of the ``tokenizers`` library; the ids are the same as that library's.
-    """
-
-    def __init__(self, path: str):
-        import tiktoken
-
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        # The file writes each byte as one printable character.
-        plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xAD)]
-        byte_of = {chr(b): b for b in plain}
-        byte_of |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-        special = {x["content"]: x["id"] for x in spec["added_tokens"]}
-        ranks = {bytes(map(byte_of.__getitem__, x)): i for x, i in spec["model"]["vocab"].items() if x not in special}
-        self.encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.line_end = self.encoding.encode("\n")[0]
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all")
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of words that each follow a space; encoded as the lines of one text."""
-        ids = self._ids("".join(f" {x}\n" for x in words))
-        ends = np.flatnonzero(ids == self.line_end) * 4
-        held = ids.astype("<u4").tobytes()
-        return [held[start:end] for start, end in zip([0, *(ends[:-1] + 4)], ends)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [text.split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = set(filterfalse(self.known.__contains__, chain.from_iterable(p[1:] for p in parts)))
-        # Such a part follows a space that belongs to a longer run of white space.
-        runs = {x for x in new if not x or x[0].isspace()}
-        whole = [i for i, p in enumerate(parts) if runs and not runs.isdisjoint(p[1:])]
-        for i in whole:
-            parts[i] = self._ids(texts[i]).astype("<u4").tobytes()
-        words = [x for x in new - runs if "\n" not in x]
-        if words:
-            self.known.update(zip(words, self._word_ids(words)))
-        self.known.update((x, self._ids(" " + x).astype("<u4").tobytes()) for x in new - runs if "\n" in x)
-        for i, part in enumerate(parts):
-            if isinstance(part, list):
-                head = self._ids(part[0]).astype("<u4").tobytes()
-                parts[i] = head + b"".join(map(self.known.__getitem__, part[1:]))
-        return parts
-
-
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder per worker process, so that later tasks know the words of earlier ones."""
-    return WordEncoder(path)
+END_ID = 2
 
 
 def cut_documents(
@@ -113,10 +46,11 @@ def cut_documents(
         encoder = word_encoder(tokenizer_path)
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in groups(batches, "content"):
-            texts = [x.decode("utf-8", "replace") for x in batch.column("content").to_pylist()]
+            all_ids, bounds = encoder.encode_column(batch.column("content"))
+            all_ids = memoryview(all_ids.astype("<u4").tobytes())
             rows, owners, ids = [], [], []
-            for i, tokens in enumerate(encoder.encode(texts)):
-                tokens += end
+            for i in range(batch.num_rows):
+                tokens = bytes(all_ids[4 * bounds[i] : 4 * bounds[i + 1]]) + end
                 n = len(tokens) // 4
                 stops = range(n - (n - 1) // capacity * capacity, n + 1, capacity)
                 start = 0

@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqmart.llm import decontaminate, language_id, license_scan, packing, parity_join, rule_forest, secret_scan, source_quality, word_lm
+from aqmart.llm import (
+    chat_format,
+    decontaminate,
+    language_id,
+    license_scan,
+    packing,
+    parity_join,
+    prefix_tree,
+    rule_forest,
+    secret_scan,
+    source_quality,
+    token_files,
+    word_lm,
+)
+from aqmart.session import new_work_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +106,41 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by at least 90 % equal three-word shingles."""
     return parity_join.link_documents(read_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids stand in files sorted by document, and their checksum, read back from the files."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = new_work_dir(spark, "tokens")
+    token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer, path)
+    return token_files.id_checksums(token_files.read_token_files(spark, path), "doc_id", "start", "n_tokens")
+
+
+def formatted_conversations(messages: DataFrame) -> DataFrame:
+    """Digests of all turns and of the learned text, both read back from the formatted best path of each tree."""
+    formatted = F.col("formatted")
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (
+        chat_format.format_conversations(messages)
+        .select("tree", "formatted", chat_format.read_turns(formatted).alias("turns"), chat_format.learned_text(formatted, F.col("loss_spans")).alias("learned"))
+        .select(
+            F.col("tree").alias("conv_id"),
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+            F.length("learned").cast("long").alias("loss_chars"),
+            F.sha2("learned", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+        )
+    )
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every prefix of the conversations, how many share it, what lies below it, and a digest of those that end there."""
+    nodes, ends = prefix_tree.prefix_tree(turns, conversations)
+    nodes = nodes.checkpoint()
+    several = nodes.where("n_ends > 0 and n_convs > 1")
+    digests = prefix_tree.list_digests(ends.join(several.select("node"), "node", "left_semi"))
+    only = F.when(F.col("n_ends") > 0, F.col("conv_id").cast("string")).otherwise("")
+    columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens")]
+    listed = several.join(digests, F.col("node") == F.col("of")).select(*columns, "ends_sha256")
+    return listed.unionByName(nodes.where("n_ends = 0 or n_convs = 1").select(*columns, F.sha2(only, 256).alias("ends_sha256")))

@@ -55,6 +55,13 @@ def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _VALUES) -> np.ndarray:
+    """Hashes of byte ranges of ``data``; equal ranges have equal ones."""
+    up, down = powers(len(data))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * up[: len(data)], dtype=np.uint64)])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 @dataclass
 class Words:
     """``data``: all bytes; ``offsets``: where each text starts and the last ends;
@@ -67,10 +74,7 @@ class Words:
     bounds: np.ndarray
 
     def range_hashes(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
-        up, down = powers(len(self.data))
-        values = (_FOLDED_VALUES if fold_case else _VALUES)[self.data] * up[: len(self.data)]
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-        return mix((total[ends] - total[starts]) * down[starts])
+        return text_hashes(self.data, starts, ends, _FOLDED_VALUES if fold_case else _VALUES)
 
     def hashes(self, fold_case: bool = True) -> np.ndarray:
         return self.range_hashes(self.starts, self.ends, fold_case)
