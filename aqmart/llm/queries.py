@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aqmart.llm import (
     chat_format,
+    collocations,
     decontaminate,
     language_id,
     license_scan,
@@ -144,3 +145,8 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens")]
     listed = several.join(digests, F.col("node") == F.col("of")).select(*columns, "ends_sha256")
     return listed.unionByName(nodes.where("n_ends = 0 or n_convs = 1").select(*columns, F.sha2(only, 256).alias("ends_sha256")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))

@@ -92,9 +92,10 @@ def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(column: pa.Array) -> Words:
+def find_words(column: pa.Array, in_word: np.ndarray = _IN_WORD) -> Words:
+    """The words of a binary column; ``in_word`` says of each byte whether it belongs to one."""
     data, offsets = byte_view(column)
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     before[offsets] = False
