@@ -170,27 +170,15 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int,
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), np.concatenate(found).view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(prints), lists], ["print", "shingles"])
 
-    def compare(batches):
-        lead, there = None, None
-        for batch in batches:
-            flat, offsets = batch.column("shingles").flatten().to_numpy().view(np.uint64), batch.column("shingles").offsets.to_numpy()
-            offsets, links = offsets - offsets[0], []
-            for i, (a, place, nth, b) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "place", "nth", "print")))):
-                here = flat[offsets[i] : offsets[i + 1]]
-                if not nth:
-                    lead, there = (a, place), here.copy()
-                elif lead == (a, place):
-                    at = np.minimum(np.searchsorted(there, here), len(there) - 1)
-                    shared = int((there[at] == here).sum())
-                    if 100 * shared >= percent * (len(there) + len(here) - shared):
-                        links.append((a, b))
-            if links:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
-
     texts = docs.join(sized_broadcast(holders.checkpoint()), F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
     held = as_bytes(texts).mapInArrow(collect, "print long, shingles array<long>").join(sized_broadcast(routes), "print")
-    together = held.repartition("a", "place").sortWithinPartitions("a", "place", "nth")
-    return together.select("a", "place", "nth", "print", "shingles").mapInArrow(compare, "a long, b long").distinct()
+    # The first row of each place is the set that the others are compared with.
+    together = Window.partitionBy("a", "place").orderBy("nth")
+    held = held.withColumn("there", F.first("shingles").over(together)).where("nth = 1")
+    shared = F.size(F.array_intersect("there", "shingles"))
+    either = F.size("there") + F.size("shingles") - F.col("shared")
+    alike = held.withColumn("shared", shared).where(100 * F.col("shared") >= percent * either)
+    return alike.select("a", F.col("print").alias("b")).distinct()
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
