@@ -21,7 +21,7 @@ from aqmart.operators import compliance, marts, quality, staging
 from aqmart.sources import payload
 from aqmart.sources.requests import HttpTransport, Transport, fetch_responses
 from aqmart.sources.tables import Tables
-from aqmart.warehouse import DIMENSIONS, EMPTIED_BY_RESET, EMPTIED_IF_THERE, Warehouse, in_days, utc_day, utc_month
+from aqmart.warehouse import DIMENSIONS, EMPTIED_BY_RESET, EMPTIED_IF_THERE, TABLES, Warehouse, in_days, utc_day, utc_month
 
 
 class QualityGateFailed(RuntimeError):
@@ -51,19 +51,49 @@ def _counts(wh: Warehouse, names: list[str]) -> DataFrame:
     return wh.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def seed_dimensions(tables: Tables, wh: Warehouse) -> DataFrame:
+def seed_dimensions(tables: Tables, wh: Warehouse, check_zones: bool = False) -> DataFrame:
     """Apply station update batches and register limit rules once each.
 
-    Sensors and pollutants are stored as given. Returns the row counts of the
-    two tables the seeding changes. Rerunning gives the same tables.
+    Sensors and pollutants are stored as given. With ``check_zones`` updates with an
+    unknown time zone are not applied but kept in ``rejected_updates``; local dates of
+    their stations could not be computed. Returns the row counts of the two tables the
+    seeding changes. Rerunning gives the same tables.
     """
-    wh.write(staging.site_dimension_upsert(tables.sites, tables.site_updates), "sites")
+    updates = tables.site_updates
+    if check_zones:
+        known = F.coalesce(F.col("timezone").isin(quality.region_zone_names()), F.lit(False))
+        wh.write(updates.filter(~known), "rejected_updates")
+        updates = updates.filter(known)
+    wh.write(staging.site_dimension_upsert(tables.sites, updates), "sites")
     wh.write(staging.limit_rules_dedup(tables.limit_rules), "limit_rules")
     wh.write(tables.sensors, "sensors")
     wh.write(tables.pollutants, "pollutants")
     return _counts(wh, ["sites", "limit_rules"])
 
 
+def load_dimensions(records: DataFrame, wh: Warehouse) -> DataFrame:
+    """Take stations and their sensors from the provider's station records.
+
+    ``records`` has one JSON text ``record`` per station: its attributes and a list of
+    ``sensors``. The records are landed as received, then both dimensions are written: what
+    a record lists gets all its attributes from there, nulls included; the rest stays. Text
+    is kept exactly as given. A record that cannot be read, or has no ``location_id``, changes
+    nothing. Returns both dimensions side by side: every sensor with its station's
+    attributes, and stations without sensors.
+    """
+    landed = wh.write(records, "station_records")
+    stations = landed.select(F.from_json("record", schemas.STATION_RECORD).alias("r")).select("r.*").filter("location_id IS NOT NULL")
+    listed = stations.select("location_id", F.inline("sensors")).filter("sensor_id IS NOT NULL")
+    for name, key, found in (("sites", "location_id", stations), ("sensors", "sensor_id", listed)):
+        columns = TABLES[name][3]
+        found = found.select(*columns).dropDuplicates([key])
+        kept = wh.read(name).join(found.select(key), key, "left_anti")
+        # Read whole before the table is replaced.
+        wh.write(kept.select(*columns).unionByName(found).checkpoint(eager=True), name)
+    both = wh.read("sites").join(wh.read("sensors"), "location_id", "full")
+    return both.select(*schemas.SITES.fieldNames(), "sensor_id", "parameter_name", "unit")
+
+
 def ledger_events(tables: Tables, wh: Warehouse) -> DataFrame:
     """All run status events: the collectors' ledger plus those this warehouse recorded."""
     events = tables.fetch_runs
@@ -166,6 +196,14 @@ def _days(rows: DataFrame) -> set[str]:
 
 
 def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
+    """Load what arrived since the last ingest into staging; see ``load_arrivals``.
+
+    Returns one row per loaded run: status, rows landed, responses polled.
+    """
+    return load_arrivals(tables, wh, now)[0]
+
+
+def load_arrivals(tables: Tables, wh: Warehouse, now: dt.datetime) -> tuple[DataFrame, list[str] | None]:
     """Load what arrived since the last ingest into staging.
 
     Only landed runs with responses not loaded before are parsed. A run with any
@@ -174,14 +212,15 @@ def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
     per run, so a replay replaces it), the ledger gets a closing event per run, and
     rejected responses are quarantined. The raw table is merged again only for the UTC
     days that landed readings or new deliveries of the collectors fall on (all of it on
-    a first load). Returns one row per loaded run: status, rows landed, responses polled.
+    a first load). Returns one row per loaded run, and the days merged again
+    (``yyyy-MM-dd``; None for all).
     """
     pending = pending_runs(tables, wh)
     responses = tables.api_responses.join(sized_broadcast(pending.select("run_id")), "run_id", "left_semi")
     parsed = payload.parse_responses(responses)
     outcomes = payload.run_outcomes(parsed).checkpoint(eager=True)
 
-    first = not wh.exists("raw_readings")
+    first, touched = not wh.exists("raw_readings"), None
     own_rows = lambda: wh.read("landing_log").join(sized_broadcast(pending.select("run_id")), "run_id", "left_semi")
     days = _days(own_rows()) if not first and wh.exists("landing_log") else set()
 
@@ -204,10 +243,11 @@ def ingest_run(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
         deliveries = tables.reading_deliveries
         if wh.exists("merged_until") and (mark := wh.read("merged_until").first()) and mark[0]:
             deliveries = deliveries.filter(F.col("fetched_at") > F.lit(mark[0]))
-        rebuild_raw(tables, wh, sorted(days | _days(own_rows()) | _days(deliveries)))
+        touched = sorted(days | _days(own_rows()) | _days(deliveries))
+        rebuild_raw(tables, wh, touched)
         wh.write(until, "merged_until")
     _remember_runs(wh, pending)
-    return outcomes.select("run_id", "status", "rows_received", "sensors_polled")
+    return outcomes.select("run_id", "status", "rows_received", "sensors_polled"), touched
 
 
 def transform_marts(wh: Warehouse, now: dt.datetime, today: dt.date) -> DataFrame:
@@ -312,11 +352,13 @@ def run_all(
 ) -> DataFrame:
     """Seed, ingest, transform and check in order, stopping at the first failing step.
 
-    A failing seeding, ingest or transform is recorded in the ledger and raised again. The check results are stored before a failed check ends the
-    job; nothing is rolled back. Returns the stored check results.
+    Station updates with an unknown time zone are set aside. A failing seeding, ingest or
+    transform is recorded in the ledger and raised again. The check results are stored
+    before a failed check ends the job; nothing is rolled back. Returns the stored check
+    results.
     """
     try:
-        seed_dimensions(tables, wh)
+        seed_dimensions(tables, wh, check_zones=True)
         ingest_run(tables, wh, now)
         transform_marts(wh, now, now.date())
     except Exception as error:

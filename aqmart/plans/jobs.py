@@ -7,9 +7,12 @@ returns what its job wrote, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aqmart import jobs
+from aqmart import jobs, refresh
 from aqmart.operators import quality as quality_ops
 from aqmart.operators import staging
 from aqmart.plans.context import Context
@@ -115,11 +118,25 @@ def site_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected responses, written to the quarantine table and read back."""
-    from pyspark.sql import functions as F
-
     from aqmart.sources import payload
 
     c = Context(spark, folder)
     wh = fresh_warehouse(spark, "rejects")
     rejects = payload.payload_rejects(payload.parse_responses(c.t.api_responses))
     return wh.write(rejects.withColumn("batch", F.col("run_id")), "rejects")
+
+
+def hourly_rerun(spark: SparkSession, folder: str, since: dt.datetime | None = None) -> DataFrame:
+    """Daily statistics that the arrivals after ``since`` changed; by default those of the last 24 hours.
+
+    A first run loads everything that had arrived by then, a second one the rest.
+    """
+    c = Context(spark, folder)
+    if since is None:
+        newest = c.t.reading_deliveries.select("fetched_at").union(c.t.api_responses.select("fetched_at"))
+        last = newest.agg(F.unix_micros(F.max("fetched_at"))).first()[0] or 0
+        since = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=last, days=-1)
+    wh = fresh_warehouse(spark, "rerun")
+    store_given_dimensions(c, wh)
+    refresh.rerun(refresh.ArrivedTables(c.t, since), wh, c.clock())
+    return refresh.rerun(c.t, wh, c.clock())

@@ -267,3 +267,10 @@ INGESTED_RUNS = StructType(
 )
 
 MERGED_UNTIL = StructType([StructField("fetched_at", TimestampType(), True)])
+
+# A station as the provider describes it, its sensors included.
+STATION_RECORDS = StructType([StructField("record", StringType(), True)])
+STATION_RECORD = StructType(
+    SITES.fields
+    + [StructField("sensors", ArrayType(StructType([f for f in SENSORS.fields if f.name != "location_id"]), True), True)]
+)

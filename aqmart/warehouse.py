@@ -72,6 +72,10 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
         ["batch"],
         schemas.REJECTS.fieldNames(),
     ),
+    # Station updates that were not applied, as given.
+    "rejected_updates": ("staging", schemas.SITE_UPDATES, [], schemas.SITE_UPDATES.fieldNames()),
+    # The provider's station records as received, one JSON text each.
+    "station_records": ("staging", schemas.STATION_RECORDS, [], schemas.STATION_RECORDS.fieldNames()),
     "fact_measurement": (
         "mart",
         _with(schemas.FACT, ("month", StringType())),
@@ -85,7 +89,7 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
         schemas.DAILY_STATS.fieldNames(),
     ),
     "test_results": ("quality", schemas.TEST_RESULTS, [], schemas.TEST_RESULTS.fieldNames()),
-    # Maintained by the streaming jobs: one partition per local day, and one
+    # Maintained by the streaming jobs and by hourly reruns: one partition per local day, and one
     # per (UTC year, station), so a micro-batch rewrites only what it touched.
     "daily_stats_by_day": (
         "mart",
@@ -93,6 +97,12 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
         ["measure_date"],
         [c for c in schemas.DAILY_STATS.fieldNames() if c != "computed_at"],
     ),
+    "fact_by_day": (
+        "mart",
+        _with(schemas.FACT, ("day", StringType())),
+        ["day"],
+        schemas.FACT.fieldNames(),
+    ),
     # Per-day inputs of the streamed verdicts, one partition per UTC day.
     "verdict_day_sums": (
         "mart",
@@ -120,6 +130,7 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
 # replaced as well; readers skip the blank rows.
 BLANK_MARKED = {
     "raw_readings": "sensor_id",
+    "fact_by_day": "sensor_id",
     "daily_stats_by_day": "location_id",
     "limit_exceedances": "parameter_name",
     "verdict_day_sums": "location_id",
@@ -140,6 +151,7 @@ EMPTIED_IF_THERE = [
     "rejects",
     "ingested_runs",
     "merged_until",
+    "fact_by_day",
     "daily_stats_by_day",
     "limit_exceedances",
     "verdict_day_sums",
