@@ -36,7 +36,9 @@ _IN_WORD[list(_BLANKS)] = False
 #: Bits of a lookup table: 32 for each entry, up to 32 MB in all.
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 28
 #: Rows that a task gathers before it merges equal ones, and passes them on if many are left.
-GATHERED = 1_000_000
+GATHERED = 400_000
+#: Rows that a task passes on at a time.
+PASSED = 50_000
 
 
 class Tally:
@@ -52,13 +54,13 @@ class Tally:
             merged = self._all()
             self.parts, self.held = [], 0
             if len(merged[0]) > GATHERED // 2:
-                yield self._rows(merged)
+                yield from self._rows(merged)
             else:
                 self._append(*merged)
 
     def rest(self) -> Iterator[dict[str, np.ndarray]]:
         if self.parts:
-            yield self._rows(self._all())
+            yield from self._rows(self._all())
 
     def _append(self, *part: np.ndarray) -> None:
         self.parts.append(part)
@@ -72,8 +74,10 @@ class Tally:
         key, first, at = np.unique(key, return_index=True, return_inverse=True)
         return key, np.bincount(at, n, len(key)).astype(np.int64), *(c[first] for c in columns)
 
-    def _rows(self, merged) -> dict[str, np.ndarray]:
-        return dict(zip(["key", "n", *self.names], (merged[0].view(np.int64), *merged[1:])))
+    def _rows(self, merged) -> Iterator[dict[str, np.ndarray]]:
+        columns = merged[0].view(np.int64), *merged[1:]
+        for start in range(0, len(columns[0]), PASSED):
+            yield dict(zip(["key", "n", *self.names], (c[start : start + PASSED] for c in columns)))
 
 
 class Texts:
