@@ -7,8 +7,8 @@ shingles two sets of a given similarity may differ in depends on their size; set
 therefore joined per size band, each in its own band and, as the larger partner, in the
 band below. Every pair that is similar enough meets in some block; none is left out.
 
-Equal sets are one set from the start. Each set is first compared with one other that it
-meets in many blocks, and linked sets are joined into components. After that only pairs
+Equal sets are one set from the start. Each set is first compared with a few others that
+it meets in several blocks, and linked sets are joined into components. After that only pairs
 from different components are compared, so a large group of near copies does not turn into
 all its pairs. Before two sets are compared exactly, most others are ruled out: similar
 sets share as many blocks as there are spare ones, and the Hamming distance of their 256-bit
@@ -115,8 +115,8 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
 
 def meeting_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``key``, ``print`` and ``need`` for blocks that several sets share, with the smallest
-    fingerprint there. ``need`` is the number of blocks that a similar set shares at least;
-    it is negative where the set stands in the band below its own, as the larger partner."""
+    fingerprint there. ``need`` is the number of blocks that a similar set share, with the smallest
+    and largest fingerprint there.    it is negative where the set stands in the band below its own, as the larger partner."""
 
     def emit(batches):
         bands, seen = Bands(percent), set()
@@ -145,7 +145,6 @@ def meeting_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         .withColumn("low", F.min("print").over(block))
         .withColumn("high", F.max("print").over(block))
         .where("low != high")
-        .drop("high")
     )
 
 
@@ -200,9 +199,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         distance = sum(F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in SKETCH)
         return pairs.where(distance * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b")
 
-    # First each set is compared with one other only: the one it meets most often as a block's smallest.
-    often = met.where("print != low").groupBy(F.col("print").alias("b"), F.col("low").alias("a")).agg(F.count("*").alias("blocks"))
-    stars = often.groupBy("b").agg(F.max_by("a", F.struct("blocks", "a")).alias("a"))
+    # First each set is compared with the smallest and largest of its blocks, if it meets them in several.
+    ends = met.select(F.col("print").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a != b")
+    stars = ends.groupBy("a", "b").agg(F.count("*").alias("blocks")).where("blocks > 2").select("a", "b")
     links = similar_pairs(may_link(stars), sets, docs, size, percent).checkpoint()
     known = connected_components(links)
 
