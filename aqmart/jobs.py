@@ -250,30 +250,40 @@ def load_arrivals(tables: Tables, wh: Warehouse, now: dt.datetime) -> tuple[Data
     return outcomes.select("run_id", "status", "rows_received", "sensors_polled"), touched
 
 
-def transform_marts(wh: Warehouse, now: dt.datetime, today: dt.date) -> DataFrame:
-    """Rebuild the fact and daily tables from all of staging; return the two totals."""
+def transform_marts(wh: Warehouse, now: dt.datetime, today: dt.date, database: str | None = None) -> DataFrame:
+    """Rebuild the fact and daily tables from all of staging; return the two totals.
+
+    Both are put in use together once they are complete. A refresh that fails leaves the
+    earlier ones. With ``database`` the tables can also be queried there by name.
+    """
+    draft = wh.draft()
     fact = marts.fact_measurement(wh.read("raw_readings"), wh.read("sensors"))
-    fact = wh.write(fact.withColumn("month", utc_month("period_from")), "fact_measurement")
+    fact = draft.write(fact.withColumn("month", utc_month("period_from")), "fact_measurement")
     daily = marts.daily_stats(fact, wh.read("sites"), now)
-    daily = wh.write(daily.withColumn("month", utc_month("measure_date")), "daily_stats")
+    daily = draft.write(daily.withColumn("month", utc_month("measure_date")), "daily_stats")
+    wh.publish(draft, database)
     return marts.mart_summary(fact, daily, today)
 
 
 def quality_checks(tables: Tables, wh: Warehouse, now: dt.datetime) -> DataFrame:
     """The nine checks over the stored tables, stamped with ``now``."""
-    raw = wh.read("raw_readings")
-    latest = staging.latest_successful_run(staging.run_ledger_state(ledger_events(tables, wh)))
-    latest_rows = staging.latest_run_rows(raw, latest)
-    verdicts = compliance.limit_exceedances(
-        wh.read("fact_measurement"), wh.read("limit_rules"), wh.read("sites"), wh.read("pollutants")
-    )
+    stored = {name: wh.read(name) for name in DIMENSIONS}
+    ledger = staging.run_ledger_state(ledger_events(tables, wh))
+    return nine_checks(stored, wh.read("raw_readings"), ledger, wh.read("fact_measurement"), wh.read("daily_stats"), now)
+
+
+def nine_checks(
+    dimensions: dict[str, DataFrame], raw: DataFrame, ledger: DataFrame, fact: DataFrame, daily: DataFrame, now: dt.datetime
+) -> DataFrame:
+    """The nine checks over tables that may be stored or only planned, stamped with ``now``."""
+    sites, sensors, pollutants, limit_rules = (dimensions[name] for name in DIMENSIONS)
+    latest_rows = staging.latest_run_rows(raw, staging.latest_successful_run(ledger))
+    verdicts = compliance.limit_exceedances(fact, limit_rules, sites, pollutants)
     checks = [
-        quality.check_has_rows_all(
-            wh.read("sites"), wh.read("pollutants"), wh.read("sensors"), wh.read("limit_rules"), raw
-        ),
+        quality.check_has_rows_all(sites, pollutants, sensors, limit_rules, raw),
         quality.check_for_duplicates(latest_rows),
         quality.concentrations_reasonable(latest_rows),
-        quality.max_min_not_null(wh.read("daily_stats")),
+        quality.max_min_not_null(daily),
         quality.no_of_exceedances_not_null(verdicts),
     ]
     return quality.quality_report(checks, now)

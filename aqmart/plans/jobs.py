@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqmart import jobs, refresh
+from aqmart.operators import marts
 from aqmart.operators import quality as quality_ops
 from aqmart.operators import staging
 from aqmart.plans.context import Context
 from aqmart.session import new_work_dir
-from aqmart.warehouse import Warehouse, utc_month
+from aqmart.warehouse import DIMENSIONS, Warehouse, utc_month
 
 
 def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -26,7 +27,7 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 def store_given_dimensions(c: Context, wh: Warehouse) -> None:
     """Store the four dimensions exactly as landed."""
-    for name in ("sites", "sensors", "pollutants", "limit_rules"):
+    for name in DIMENSIONS:
         wh.write(getattr(c.t, name), name)
 
 
@@ -65,11 +66,17 @@ def quality_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality_run(spark, folder)
+    """The nine checks straight from the landed tables; only the results are written."""
+    c = Context(spark, folder)
+    now, fact = c.clock(), c.fact()
+    dimensions = {name: getattr(c.t, name) for name in DIMENSIONS}
+    checks = jobs.nine_checks(dimensions, c.raw(), c.ledger(), fact, marts.daily_stats(fact, c.t.sites, now), now)
+    return fresh_warehouse(spark, "quality").write(checks, "test_results")
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return quality_ops.failed_check_count(quality_run(spark, folder))
+    """How many of the nine checks failed."""
+    return quality_ops.failed_check_count(quality_report(spark, folder))
 
 
 def reset_layers(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,8 +108,6 @@ def fact_measurement(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The daily statistics table, written to the mart layer and read back."""
-    from aqmart.operators import marts
-
     c = Context(spark, folder)
     wh = fresh_warehouse(spark, "daily")
     daily = marts.daily_stats(c.fact(), c.t.sites, c.clock())

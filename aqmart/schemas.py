@@ -266,6 +266,8 @@ INGESTED_RUNS = StructType(
     ]
 )
 
+MART_VERSIONS = StructType([StructField("version", LongType(), True), StructField("slot", LongType(), True)])
+
 MERGED_UNTIL = StructType([StructField("fetched_at", TimestampType(), True)])
 
 # A station as the provider describes it, its sensors included.

@@ -11,6 +11,11 @@ so re-merging some days reads only their months of the log.
 A partitioned write is first rebalanced on its partition columns: adaptive
 execution then sizes the files of each partition from the data instead of
 every task writing one small file into every partition it happens to hold.
+
+The fact and daily tables are published together: a refresh builds them in a
+draft beside the ones in use, and readers go over to it in one step once both are
+complete. The draft takes the place of the version before the current one, so there
+are never more than two.
 """
 
 from __future__ import annotations
@@ -88,6 +93,8 @@ TABLES: dict[str, tuple[str, StructType, list[str], list[str]]] = {
         ["month"],
         schemas.DAILY_STATS.fieldNames(),
     ),
+    # The two newest versions of the published marts; the highest number is in use.
+    "mart_versions": ("mart", schemas.MART_VERSIONS, ["slot"], ["version"]),
     "test_results": ("quality", schemas.TEST_RESULTS, [], schemas.TEST_RESULTS.fieldNames()),
     # Maintained by the streaming jobs and by hourly reruns: one partition per local day, and one
     # per (UTC year, station), so a micro-batch rewrites only what it touched.
@@ -137,6 +144,10 @@ BLANK_MARKED = {
     "verdict_hourly_counts": "location_id",
 }
 
+# Tables whose versions are replaced together, and where each of the two versions lies.
+PUBLISHED = ["fact_measurement", "daily_stats"]
+SLOTS = ["mart", "mart_alternate"]
+
 EMPTIED_BY_RESET = [
     "raw_readings",
     "landing_log",
@@ -196,14 +207,44 @@ def months_of(days: list[str]) -> list[str]:
 class Warehouse:
     """Paths, reads and writes of the layered tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, mart_version: int | None = None):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self.mart_version = mart_version
 
     def path(self, name: str) -> str:
         layer = TABLES[name][0]
+        if name in PUBLISHED:
+            layer = SLOTS[self.current_version() % len(SLOTS)]
         return f"{self.root}/{layer}/{name}"
 
+    def current_version(self) -> int:
+        """The version of the published marts that is read and written here; 0 before any was published."""
+        if self.mart_version is not None:
+            return self.mart_version
+        if not self.exists("mart_versions"):
+            return 0
+        return self.read("mart_versions").agg(F.max("version")).first()[0] or 0
+
+    def draft(self) -> Warehouse:
+        """This warehouse with the next version of the published marts, which nobody reads yet."""
+        return Warehouse(self.spark, self.root, self.current_version() + 1)
+
+    def publish(self, draft: Warehouse, database: str | None = None) -> None:
+        """Make the draft's marts the ones in use; with ``database`` its views show them as well.
+
+        The entry of the version in use stays as it is, so a failure here changes nothing.
+        One refresh may run at a time. A query that is still reading when the second refresh
+        after its start begins loses its files and has to be run again.
+        """
+        version = draft.current_version()
+        entry = self.spark.createDataFrame([(version, version % len(SLOTS))], schemas.MART_VERSIONS)
+        self.write(entry, "mart_versions", only_touched=True)
+        if database is not None:
+            for name in PUBLISHED:
+                columns = ", ".join(TABLES[name][3])
+                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {columns} FROM parquet.`{draft.path(name)}`")
+
     def read(self, name: str) -> DataFrame:
         return self.read_stored(name).select(*TABLES[name][3])
 
