@@ -9,8 +9,8 @@ the item's rarest ones are taken. A join on these finds every such pair, and the
 similarity decides.
 
 Words are compared in lower case without punctuation. Null and empty texts have no
-windows; items of fewer than five words are too short to be told from chance and are left
-out. Repeated documents are reported each, repeated items once per item id.
+windows; items of fewer than five words are found where they stand word for word.
+Repeated documents are reported each, repeated items once per item id.
 """
 
 from __future__ import annotations
@@ -48,6 +48,20 @@ def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0), lambda total, s: total + F.length(s))
 
 
+def _short_items(words: DataFrame, items: DataFrame) -> DataFrame:
+    """Where items of fewer than ``SHINGLE`` words stand word for word; the first place in each document."""
+    lengths = sorted(r[0] for r in items.select("length").distinct().collect())  # SHINGLE - 1 at most
+    phrase = lambda n: F.struct(F.lit(n).alias("length"), F.array_join(F.slice("words", F.col("pos") + 1, n), " ").alias("phrase"))
+    placed = words.select("row", "carried", "words", F.posexplode("words").alias("pos", "word"))
+    return (
+        placed.select("row", "carried", "pos", F.inline(F.array(*map(phrase, lengths))))
+        .join(sized_broadcast(items), ["length", "phrase"])
+        .groupBy("row", "carried", "item_id", "length")
+        .agg(F.min("pos").alias("start"))
+        .select("carried.*", "item_id", F.lit(1.0).cast("double").alias("similarity"), "start", "length")
+    )
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``carry`` columns, ``item_id``, ``similarity``, ``start`` (in words, from 0) and
     ``length`` of the best matching window per document and item.
@@ -55,7 +69,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, c
     ``benchmark`` has ``item_id`` and ``text``.
     """
     items = benchmark.select("item_id", word_array(F.col("text")).alias("item_words"))
-    items = items.where(F.size("item_words") >= SHINGLE).distinct()
+    size = F.size("item_words")
+    short = items.where(size.between(1, SHINGLE - 1)).select("item_id", size.alias("length"), F.array_join("item_words", " ").alias("phrase"))
+    short = short.distinct().checkpoint()
+    items = items.where(size >= SHINGLE).distinct()
     items = items.withColumn("item", F.monotonically_increasing_id()).withColumn("there", _shingles(F.col("item_words"))).checkpoint()
     anchors = items.select("item_words", F.size("item_words").alias("length"), F.posexplode("item_words").alias("at", "word"))
     anchors = anchors.where(F.col("at") <= F.col("length") - SHINGLE)
@@ -78,7 +95,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, c
     )
     telling = _telling_shingles(items, similarity).checkpoint()
     shared = _weight(F.array_intersect("here", "there")) / _weight(F.array_union("here", "there"))
-    return (
+    similar = (
         windows.join(sized_broadcast(telling), F.col("shingle") == F.col("telling"))
         .withColumn("similarity", shared)
         .where(F.col("similarity") >= similarity)
@@ -86,6 +103,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, c
         .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "length")).alias("best"))
         .select("carried.*", "item_id", "best.similarity", (-F.col("best.back")).alias("start"), "best.length")
     )
+    return similar if short.isEmpty() else similar.union(_short_items(words, short))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:

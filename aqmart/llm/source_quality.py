@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +41,18 @@ _SPACES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() e
 
 def document_features(column: pa.Array) -> list[np.ndarray]:
     """Distinct hashed features of each text: lower-case words, their first four bytes
-    (for inflected and disguised forms), and coarse text statistics."""
+    (for inflected and disguised forms), and coarse text statistics: among them how many
+    words were used before, and how many just before."""
     stats = text_statistics(column)
     rates = [stats[c] for c in RATES] + [stats["n_repeat_words"] / np.maximum(stats["n_words"], 1)]
+    owns = [text.translate(_SPACES).split() for text in column.to_pylist()]
+    some = np.array([max(len(own), 1) for own in owns])
+    rates.append(np.array([len(own) - len(set(own)) for own in owns]) / some)
+    rates.append(np.array([sum(map(eq, own, own[1:])) for own in owns]) / some)
     steps = np.column_stack([np.minimum(np.floor(4 * np.log1p(4 * x)), 99) for x in rates]).astype(int)
     out = []
-    for text, row in zip(column.to_pylist(), steps):
-        words = set(text.translate(_SPACES).split())
+    for own, row in zip(owns, steps):
+        words = set(own)
         words.update([b"^" + w[:4] for w in words])
         words.update(b"%d:%d" % pair for pair in enumerate(row))
         out.append(np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % BINS)
@@ -86,31 +92,45 @@ def feature_weights(docs: DataFrame, labels: DataFrame, sample_labels: int, sign
     return weights
 
 
-def _shrinkage(groups_: DataFrame) -> tuple[float, float]:
-    """Overall share of clean labels, and how many labels the level above is worth."""
-    row = groups_.agg(
-        F.sum("n").alias("n"),
-        F.sum("clean").alias("clean"),
-        F.sum(F.col("n") * F.col("n")).alias("squares"),
-        F.sum(F.col("clean") * F.col("clean") / F.col("n")).alias("spread"),
-        F.count("*").alias("k"),
-    ).first()
+def _worth(groups_: DataFrame, above: list[str]) -> float:
+    """How many labels of its own the level above is worth to a group.
+
+    Groups are compared with the share of the group ``above`` them, so that differences
+    between hosts do not count as differences between their paths.
+    """
+    inner = lambda clean, n: (clean + 1) * (n - clean + 1) / ((n + 2) * (n + 2))
+    row = (
+        groups_.groupBy(*above)
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("clean").alias("clean"),
+            F.sum(F.col("n") * F.col("n")).alias("squares"),
+            F.sum(F.col("clean") * F.col("clean") / F.col("n")).alias("spread"),
+            F.count("*").alias("k"),
+        )
+        .withColumn("inner", inner(F.col("clean"), F.col("n")))
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum(F.col("n") * F.col("inner")).alias("inner"),
+            # Spread between the groups beyond what their sizes explain (method of moments).
+            F.sum(F.expr("spread - clean * clean / n - (k - 1) * inner")).alias("between"),
+            F.sum(F.expr("n - squares / n")).alias("scale"),
+        )
+        .first()
+    )
     if not row["n"]:
-        return 0.5, 1.0
-    mean = (row["clean"] + 1) / (row["n"] + 2)
-    inner = mean * (1 - mean)
-    # Spread between the groups beyond what their sizes explain (method of moments).
-    between = row["spread"] - row["clean"] ** 2 / row["n"] - (row["k"] - 1) * inner
-    variance = between / max(row["n"] - row["squares"] / row["n"], 1e-9)
-    return mean, min(max(inner / max(variance, 1e-9) - 1, 1.0), 1e6)
+        return 1.0
+    variance = row["between"] / max(row["scale"], 1e-9)
+    return min(max(row["inner"] / row["n"] / max(variance, 1e-9) - 1, 1.0), 1e6)
 
 
 def group_log_odds(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log odds of clean labels relative to all labels: per host, and per host and path."""
     paths = labelled.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum(F.col("clean").cast("long")).alias("clean"))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("clean").alias("clean"))
-    mean, host_worth = _shrinkage(hosts)
-    _, path_worth = _shrinkage(paths)
+    total = hosts.agg(F.sum("n").alias("n"), F.sum("clean").alias("clean")).first()
+    mean = ((total["clean"] or 0) + 1) / ((total["n"] or 0) + 2)
+    host_worth, path_worth = _worth(hosts, []), _worth(paths, ["host"])
     base = math.log(mean / (1 - mean))
     odds = lambda share: F.log(share / (1 - share)) - base
     hosts = hosts.select("host", ((F.col("clean") + host_worth * mean) / (F.col("n") + host_worth)).alias("host_share"))
@@ -132,7 +152,7 @@ def classify_quality(
     """``doc_id``, ``evidence`` (log odds of its own text), ``prior`` (of host and path),
     ``score`` (0 to 1: how clean it looks) and ``kept``.
 
-    The score tempers the log odds, as words of one text are not independent. The limit
+    The score tempers the text's evidence, as words of one text are not independent. The limit
     below which documents go separates the labels best while it drops at most
     ``max_good_dropped`` of the clean ones.
 
@@ -172,7 +192,7 @@ def classify_quality(
         .select("doc_id", "host", "evidence", "path_odds", sliced["slice"])
         .join(hosts.withColumnRenamed("slice", "s"), (F.col("slice") == F.col("s")) & F.col("host").eqNullSafe(F.col("h")), "left")
         .select("doc_id", "evidence", prior.alias("prior"))
-        .withColumn("score", 1 / (1 + F.exp(-(F.col("evidence") + F.col("prior")) / TEMPER)))
+        .withColumn("score", 1 / (1 + F.exp(-(F.col("evidence") / TEMPER + F.col("prior")))))
         .withColumn("anomaly", 1 - F.col("score"))
         .checkpoint()
     )
