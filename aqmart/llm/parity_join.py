@@ -114,9 +114,10 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def meeting_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``key``, ``print`` and ``need`` for blocks that several sets share, with the smallest
-    fingerprint there. ``need`` is the number of blocks that a similar set share, with the smallest
-    and largest fingerprint there.    it is negative where the set stands in the band below its own, as the larger partner."""
+    """``key``, ``print`` and ``need`` for blocks that several sets share, with the smallest and
+    largest fingerprint there and the number of sets (``held``). ``need`` is the number of blocks
+    that a similar set shares; it is negative where the set stands in the band below its own, as
+    the larger partner."""
 
     def emit(batches):
         bands, seen = Bands(percent), set()
@@ -144,10 +145,25 @@ def meeting_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         keyed.select(F.explode("keys").alias("key"), "print", "need")
         .withColumn("low", F.min("print").over(block))
         .withColumn("high", F.max("print").over(block))
+        .withColumn("held", F.count("*").over(block))
         .where("low != high")
     )
 
 
+def first_partners(met: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b``: each set with the smallest, largest and most central set of its
+    blocks, if it meets them in several.
+
+    The most central set is the one whose blocks most others have as well. Copies that were each
+    changed elsewhere may be too different from one another, but not from what they were copied from.
+    """
+    central = met.groupBy("print").agg(F.sum("held").alias("shared"))
+    central = met.select("key", "print").join(central, "print").groupBy("key").agg(F.max(F.struct("shared", "print")).alias("central"))
+    ends = met.select(F.col("print").alias("b"), F.explode(F.array("low", "high")).alias("a"))
+    ends = ends.union(met.join(central, "key").select("print", "central.print"))
+    return ends.where("a != b").groupBy("a", "b").agg(F.count("*").alias("blocks")).where("blocks > 2").select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the distinct pairs ``a``, ``b`` whose sets are similar enough, compared exactly.
 
@@ -199,10 +215,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         distance = sum(F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in SKETCH)
         return pairs.where(distance * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b")
 
-    # First each set is compared with the smallest and largest of its blocks, if it meets them in several.
-    ends = met.select(F.col("print").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a != b")
-    stars = ends.groupBy("a", "b").agg(F.count("*").alias("blocks")).where("blocks > 2").select("a", "b")
-    links = similar_pairs(may_link(stars), sets, docs, size, percent).checkpoint()
+    links = similar_pairs(may_link(first_partners(met)), sets, docs, size, percent).checkpoint()
     known = connected_components(links)
 
     placed = met.select("key", "print", "need").join(known, F.col("print") == F.col("node"), "left")
