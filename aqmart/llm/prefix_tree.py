@@ -166,7 +166,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> tup
         shared.groupBy("node")
         .agg(
             F.min("conv_id").alias("conv_id"),
-            *(F.first(c).alias(c) for c in ("depth", "parent", "before")),
+            *(F.first(c).alias(c) for c in ("depth", "parent", "before", "parent_alone")),
             F.count("*").alias("n_convs"),
             F.sum(one(F.col("last"))).alias("n_ends"),
         )
@@ -196,9 +196,10 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> tup
         "node", "conv_id", "depth", "parent", F.lit(1).alias("n_convs"), one(F.col("last")).alias("n_ends"),
         one(~F.col("last")).alias("n_children"), F.lit(1).alias("n_leaves"), F.lit(0).alias("saved_chars"), "parent_alone",
     )
-    joined = grouped.join(sums, "node").select(*columns).unionByName(single.where("not parent_alone").select(*columns))
-    placed = _with_parent(joined.checkpoint(), grouped, shared.count())
-    inner = single.where("parent_alone").select(*columns, F.when(F.col("parent").isNotNull(), F.col("conv_id")).alias("parent_conv_id"))
+    # A prefix may look shared though the one before it is not; both then belong to one conversation.
+    joined = grouped.join(sums, "node").select(*columns, "parent_alone").unionByName(single).checkpoint()
+    placed = _with_parent(joined.where("not parent_alone").select(*columns), grouped, shared.count())
+    inner = joined.where("parent_alone").select(*columns, F.when(F.col("parent").isNotNull(), F.col("conv_id")).alias("parent_conv_id"))
     nodes = placed.unionByName(inner).drop("parent")
     counts = [F.col(c).cast("long").alias(c) for c in ("depth", "parent_conv_id", *columns[4:])]
     return nodes.select("node", "conv_id", *counts), prefixes.where("last").select("node", "conv_id")

@@ -49,6 +49,16 @@ def test_tree_equals_brute_force(spark, monkeypatch, seed, cells):
     assert {tuple(r) for r in found} == brute_force(held) and len(found) == len(set(found))
 
 
+def test_parents_where_single_prefixes_look_shared(spark, monkeypatch):
+    monkeypatch.setattr(prefix_tree, "LEAST_CELLS", 1 << 12)
+    monkeypatch.setattr(prefix_tree, "MOST_CELLS", 1 << 12)
+    rows = [(c, k, "user", f"{c} says {k}") for c in range(300) for k in range(8)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = shared_prefixes(turns, turns.select("conv_id")).select("conv_id", "depth", "parent_conv_id").collect()
+    nodes = {(c, k, c if k > 1 else 0) for c in range(300) for k in range(1, 9)} | {(0, 0, None)}
+    assert {tuple(r) for r in found} == nodes and len(found) == len(nodes)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([(None, 1, "user", "no id")], "conv_id long, turn long, role string, text string")
     assert shared_prefixes(empty, empty).count() == 0
