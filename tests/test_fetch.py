@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from aqmart import jobs
 from aqmart.operators.staging import run_ledger_state
+from aqmart.schemas import API_RESPONSES
 from aqmart.sources.requests import record_fetch_plan
 from aqmart.warehouse import Warehouse
 
@@ -59,6 +63,17 @@ def test_windows_with_several_pages_are_loaded_whole(spark):
     assert statuses(wh) == {"one": "success", "two": "success"}
 
 
+def test_large_responses_are_stored_in_small_row_groups(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    body = F.concat(F.col("id"), F.repeat(F.lit("made up "), 2_000))
+    rows = spark.range(0, 600, 1, 1).select(F.col("id").alias("response_id"), body.alias("body"), F.lit("one").alias("batch"))
+    empty = [F.lit(None).alias(f.name) for f in API_RESPONSES if f.name not in rows.columns]
+    wh.write(rows.select("*", *empty), "api_responses", only_touched=True, rebalance=False)
+    (stored,) = glob.glob(f"{wh.root}/staging/api_responses/batch=one/*.parquet")
+    groups = pq.ParquetFile(stored).metadata
+    assert groups.num_rows == 600 and max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= 100
+
+
 def test_a_lost_request_fails_the_run_and_loads_nothing(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     with pytest.raises(jobs.FetchFailed):
