@@ -8,6 +8,7 @@ from collections import Counter
 
 import pandas as pd
 
+from aqmart.operators.quality import orphan_rows
 from aqmart.plans import quality
 from tests.conftest import data_dir
 
@@ -69,3 +70,11 @@ def test_key_violations_count_repeated_keys(spark):
     repeated = deliveries.groupby("delivery_id").size()
     expected = {("reading_deliveries", str(k)): v for k, v in repeated[repeated > 1].items()}
     assert {k: v for k, v in got.items() if k[0] == "reading_deliveries"} == expected
+
+
+def test_references_are_counted_before_they_are_joined(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "ref string")
+    found = orphan_rows([("child.ref", rows, "ref", spark.createDataFrame([("b",)], "key string"), "key")])
+    assert [tuple(r) for r in found.collect()] == [("child.ref", "a", 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("count(1)")
