@@ -255,37 +255,39 @@ def page_truncation(deliveries: DataFrame, page_limit: int = PAGE_LIMIT) -> Data
 
 
 def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Delivery rows written twice by retried writes, and periods sent twice in one response."""
+    """Delivery rows written twice by retried writes, and periods sent twice in one response.
+
+    Most deliveries are neither. Two small counts, of ids and of hashed periods, tell which
+    may be; only those rows are compared in full.
+    """
+    period = ["run_id", "sensor_id", "period_from"]
+    repeated = deliveries.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("occurrences")).filter(F.col("occurrences") > 1)
+    repeated = repeated.select(F.col("delivery_id").alias("_id")).checkpoint(eager=True)
+    written = deliveries.join(sized_broadcast(repeated), F.col("delivery_id").eqNullSafe(F.col("_id")), "left_semi")
     repeated_writes = (
-        deliveries.groupBy("delivery_id")
-        .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.first("run_id").alias("run_id"),
-            F.first("sensor_id").alias("sensor_id"),
-            F.first("period_from").alias("period_from"),
-        )
-        .filter(F.col("occurrences") > 1)
-        .select(
-            F.lit("repeated_write").alias("kind"),
-            "delivery_id",
-            "run_id",
-            "sensor_id",
-            "period_from",
-            F.col("occurrences").cast("bigint"),
-        )
+        written.groupBy("delivery_id")
+        .agg(F.count(F.lit(1)).alias("occurrences"), *(F.first(c).alias(c) for c in period))
+        .select(F.lit("repeated_write").alias("kind"), "delivery_id", *period, F.col("occurrences").cast("bigint"))
+    )
+    hashed = deliveries.select("*", F.xxhash64(*period).alias("_hash"))
+    shared = (
+        hashed.groupBy("_hash")
+        .agg(F.min("delivery_id").alias("_lo"), F.max("delivery_id").alias("_hi"), F.max(F.col("delivery_id").isNull()).alias("_no_id"))
+        .filter((F.col("_lo") < F.col("_hi")) | (F.col("_no_id") & F.col("_lo").isNotNull()))
+        .select("_hash")
+        .checkpoint(eager=True)
     )
     repeated_periods = (
-        deliveries.select("run_id", "sensor_id", "period_from", "delivery_id")
+        hashed.join(sized_broadcast(shared), "_hash", "left_semi")
+        .select(*period, "delivery_id")
         .distinct()
-        .groupBy("run_id", "sensor_id", "period_from")
+        .groupBy(*period)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .filter(F.col("occurrences") > 1)
         .select(
             F.lit("repeated_in_response").alias("kind"),
             F.lit(None).cast("bigint").alias("delivery_id"),
-            "run_id",
-            "sensor_id",
-            "period_from",
+            *period,
             F.col("occurrences").cast("bigint"),
         )
     )

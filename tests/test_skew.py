@@ -55,6 +55,20 @@ def test_merge_ignores_how_often_a_delivery_was_copied(spark):
     assert hot["value"] == Decimal("13.0") and hot["run_id"] == "run-a"
 
 
+def test_duplicates_with_equal_and_missing_ids(spark):
+    found = monitoring.duplicate_deliveries(_deliveries(spark, 30)).collect()
+    assert sorted((r["kind"], r["delivery_id"], r["occurrences"]) for r in found) == [("repeated_write", 1, 30), ("repeated_write", 4, 2)]
+    twice = [_row(i, "run-a", "s1", 0, T0, "1", T0) for i in (6, 6, 7, None)] + [_row(8, "run-a", "s2", 0, T0, "1", T0)]
+    given = spark.createDataFrame(twice, READING_DELIVERIES)
+    found = monitoring.duplicate_deliveries(given)
+    assert {tuple(r)[:4] + (r["occurrences"],) for r in found.collect()} == {
+        ("repeated_write", 6, "run-a", "s1", 2),
+        ("repeated_in_response", None, "run-a", "s1", 3),
+    }
+    # Only rows whose id or period occurs twice are compared in full.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") == 2
+
+
 def test_copies_count_once_in_delivery_summaries(spark):
     many = _deliveries(spark, COPIES)
     once = _deliveries(spark, 1)
