@@ -55,6 +55,13 @@ def test_merge_ignores_how_often_a_delivery_was_copied(spark):
     assert hot["value"] == Decimal("13.0") and hot["run_id"] == "run-a"
 
 
+def test_merge_with_all_columns_keeps_one_order(spark):
+    many = _deliveries(spark, COPIES)
+    merged = staging.raw_upsert(many, whole=True)
+    assert_same_rows(merged.collect(), staging.raw_upsert(many).collect())
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
+
+
 def test_duplicates_with_equal_and_missing_ids(spark):
     found = monitoring.duplicate_deliveries(_deliveries(spark, 30)).collect()
     assert sorted((r["kind"], r["delivery_id"], r["occurrences"]) for r in found) == [("repeated_write", 1, 30), ("repeated_write", 4, 2)]
