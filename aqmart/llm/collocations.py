@@ -1,13 +1,15 @@
 """Finds phrases whose words belong together, per language.
 
 Only the longest windows are counted: each word with the ones after it, padded where its
-piece of text ends. A ROLLUP over the windows' columns then sums them to all shorter
+piece of text ends. Words alone are counted as such. A ROLLUP over the windows' columns then sums them to all shorter
 phrases, as every occurrence of a phrase begins exactly one window.
 
 Most windows hold rare words, and every part of a frequent phrase is frequent. So words are
-counted first, then pairs of frequent words, and windows are padded from the first pair on
-that is too rare. Workers look pairs and words up in bit tables of bounded size. A false hit
-there keeps a window longer than needed and changes no frequent phrase's count.
+counted first, then pairs of frequent words, then triples of frequent pairs. Few triples are
+frequent even where most pairs are, and windows are padded from the first one on that is too
+rare, so most of them are equal. Workers look words, pairs and triples up in bit tables of
+bounded size. A false hit there keeps a window longer than needed and changes no frequent
+phrase's count.
 
 A phrase is as strong as its weakest cut: how much more often both sides occur together than
 they would by chance. Words are told apart by 64-bit hashes. A null text is empty, a null
@@ -35,6 +37,10 @@ _IN_WORD = ~_IS_BREAK
 _IN_WORD[list(_BLANKS)] = False
 #: Bits of a lookup table: 32 for each entry, up to 32 MB in all.
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 28
+#: Phrases of up to this many words are counted before the windows are laid.
+COUNTED_FIRST = 3
+#: Up to this many phrases or words are sent whole to every task.
+SENT_WHOLE = 200_000
 #: Rows that a task gathers before it merges equal ones, and passes them on if many are left.
 GATHERED = 400_000
 #: Rows that a task passes on at a time.
@@ -96,9 +102,26 @@ class Texts:
         self.followed = np.zeros(len(owner), bool)
         self.followed[:-1] = (piece[1:] == piece[:-1]) & (owner[1:] == owner[:-1])
 
-    def pair_keys(self) -> np.ndarray:
-        """A key for each word with the next one."""
-        return mix(self.keys + np.append(self.hashes[1:], self.hashes[:1]) * np.uint64(0x9E3779B97F4A7C15))
+    def phrase_keys(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A key for each phrase of ``length`` words that begins at the words ``at``."""
+        keys = self.keys[at]
+        for k in range(1, length):
+            keys = mix(keys + self.hashes[at + k] * np.uint64(0x9E3779B97F4A7C15))
+        return keys
+
+    def starts(self, tables: list[np.ndarray], length: int) -> Iterator[np.ndarray]:
+        """For phrases of two to ``length`` words: where one begins whose parts may all be frequent.
+
+        ``tables`` hold the frequent words, pairs and so on, as far as they are known.
+        """
+        fits = has_bit(tables[0], self.keys)
+        for size in range(2, length + 1):
+            at = np.flatnonzero(fits[:-1] & fits[1:] & self.followed[:-1])
+            if size <= len(tables):
+                at = at[has_bit(tables[size - 1], self.phrase_keys(at, size))]
+            yield at
+            fits = np.zeros(len(fits), bool)
+            fits[at] = True
 
 
 def bit_table(keys: DataFrame) -> np.ndarray:
@@ -143,23 +166,30 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
     counted = counted.groupBy("lang", "word").agg(F.sum("n").alias("f"), *(F.first(c).alias(c) for c in ("hash", "key"))).checkpoint()
     totals = counted.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = counted.where(F.col("f") >= least).join(F.broadcast(totals), "lang").checkpoint()
-    known = context.broadcast(bit_table(frequent.select("key")))
 
-    def pairs(batches):
-        kinds, tally = {"key": pa.int64(), "n": pa.int64()}, Tally([])
-        for batch in groups(batches, "content"):
-            found = Texts(batch)
-            held = has_bit(known.value, found.keys)
-            yield from (_arrow(rows, kinds) for rows in tally.add(found.pair_keys()[found.followed & held & np.append(held[1:], False)]))
-        yield from (_arrow(rows, kinds) for rows in tally.rest())
+    def frequent_keys(length: int) -> DataFrame:
+        """Keys of the frequent phrases of ``length`` words, given the tables of all shorter ones."""
+        shorter = list(tables)
+
+        def candidates(batches):
+            kinds, tally, held = {"key": pa.int64(), "n": pa.int64()}, Tally([]), [t.value for t in shorter]
+            for batch in groups(batches, "content"):
+                found = Texts(batch)
+                *_, at = found.starts(held, length)
+                yield from (_arrow(rows, kinds) for rows in tally.add(found.phrase_keys(at, length)))
+            yield from (_arrow(rows, kinds) for rows in tally.rest())
 
-    paired = source.mapInArrow(pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    together = context.broadcast(bit_table(paired.select("key").checkpoint()))
+        counts = source.mapInArrow(candidates, "key long, n long").groupBy("key").agg(F.sum("n").alias("f"))
+        return counts.where(F.col("f") >= least).select("key").checkpoint()
+
+    tables = [context.broadcast(bit_table(frequent.select("key")))]
+    for length in range(2, min(longest, COUNTED_FIRST) + 1):
+        tables.append(context.broadcast(bit_table(frequent_keys(length))))
     columns = [f"w{k}" for k in range(1, longest + 1)]
 
     def windows(batches):
         kinds = {"lang": pa.string(), **dict.fromkeys(columns, pa.int64()), "n": pa.int64()}
-        tally = Tally(["lang", "length", *columns])
+        tally, held = Tally(["lang", "length", *columns]), [t.value for t in tables]
 
         def padded(rows):
             length = rows.pop("length")
@@ -168,27 +198,29 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
 
         for batch in groups(batches, "content"):
             found = Texts(batch)
-            held = has_bit(known.value, found.keys)
-            goes_on = found.followed & held & np.append(held[1:], False) & has_bit(together.value, found.pair_keys())
-            length, open_ = held.astype(np.int64), held
-            key, lead = found.keys, [found.hashes]
+            lengths = np.ones(len(found.keys), np.int64)
+            for at in found.starts(held, longest):
+                lengths[at] += 1
+            at = np.flatnonzero(lengths > 1)
+            length, key, lead = lengths[at], found.keys[at], [found.hashes[at]]
             for k in range(1, longest):
-                open_ = open_ & np.append(goes_on[k - 1 :], np.zeros(k - 1, bool))[: len(open_)]
-                lead.append(np.where(open_, np.append(found.hashes[k:], np.zeros(k, np.uint64))[: len(open_)], np.uint64(0)))
-                length = length + open_
-                key = np.where(open_, mix(key * np.uint64(31) + lead[-1] + np.uint64(k)), key)
-            at = np.flatnonzero(held)
+                inside = length > k
+                lead.append(np.where(inside, found.hashes[np.where(inside, at + k, at)], np.uint64(0)))
+                key = np.where(inside, mix(key * np.uint64(31) + lead[-1] + np.uint64(k)), key)
             names = found.langs[found.lang[at]] if len(at) else np.empty(0, object)
-            yield from map(padded, tally.add(key[at], names, length[at], *(x[at].view(np.int64) for x in lead)))
+            yield from map(padded, tally.add(key, names, length, *(x.view(np.int64) for x in lead)))
         yield from map(padded, tally.rest())
 
     schema = "lang string, " + ", ".join(f"{c} long" for c in columns) + ", n long"
-    summed = source.mapInArrow(windows, schema).rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
+    # Equal windows of all tasks become one before each is counted at every length.
+    laid = source.mapInArrow(windows, schema).groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    summed = laid.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
     # At each level only phrases that fill its columns count; shorter ones have a level of their own.
     full = F.lit(False)
-    for k, column in enumerate(columns, 1):
+    for k, column in enumerate(columns[1:], 2):
         full = full | ((F.col("level") == 2 ** (longest - k) - 1) & F.col(column).isNotNull())
     phrases = summed.where(full & (F.col("f") >= least)).select("lang", F.array_compact(F.array(*columns)).alias("words"), "f")
+    phrases = phrases.union(frequent.select("lang", F.array("hash"), "f"))
     return phrases.checkpoint(), frequent
 
 
@@ -205,27 +237,33 @@ def find_collocations(docs: DataFrame, longest: int = 5, least: int = 100, top:
     A phrase is left out if a longer frequent one contains it at least ``absorbed`` hundredths as often.
     """
     phrases, words = count_phrases(docs, longest, least)
+    key = lambda found: F.xxhash64("lang", found)
     long = phrases.where(F.size("words") > 1)
-    side = lambda name: sized_broadcast(phrases.select(F.col("lang").alias(f"{name}_lang"), F.col("words").alias(f"{name}_words"), F.col("f").alias(name)))
-    part = lambda start, length: F.slice("words", start, length)
+    side = lambda name: sized_broadcast(phrases.select(key(F.col("words")).alias(f"{name}_key"), F.col("f").alias(name)), SENT_WHOLE)
+    part = lambda start, length: key(F.slice("words", start, length))
     totals = words.groupBy("lang").agg(F.first("n").alias("n"))
     cuts = long.join(F.broadcast(totals), "lang").select("lang", "words", "n", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
+    cuts = cuts.select("lang", key(F.col("words")).alias("key"), "a", "n", "k", part(1, F.col("k")).alias("l_key"), part(F.col("k") + 1, F.size("words")).alias("r_key"))
     scored = (
-        cuts.join(side("l"), (F.col("lang") == F.col("l_lang")) & (part(1, F.col("k")) == F.col("l_words")))
-        .join(side("r"), (F.col("lang") == F.col("r_lang")) & (part(F.col("k") + 1, F.size("words")) == F.col("r_words")))
-        .groupBy("lang", "words", "a", "n")
+        cuts.join(side("l"), "l_key")
+        .join(side("r"), "r_key")
+        .groupBy("key", "lang", "a", "n")
         .agg(F.min(F.struct(cut_score("a", "n", "l", "r").alias("score"), "k", "l", "r")).alias("cut"))
     )
     # Every part of a longer phrase, with the most occurrences of a phrase that holds it.
     starts = F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)
     inner = long.where(F.size("words") > 2).select("lang", "words", "f", F.explode(F.sequence(F.lit(2), F.size("words") - 1)).alias("size"))
-    inner = inner.select("lang", "f", F.explode(F.transform(starts, lambda i: F.slice("words", i, F.col("size")))).alias("words"))
-    inner = inner.groupBy("lang", "words").agg(F.max("f").alias("around"))
-    free = scored.join(inner, ["lang", "words"], "left").where(F.coalesce(100 * F.col("around") < absorbed * F.col("a"), F.lit(True)))
-
-    spelled = free.select("lang", "a", "n", "cut", "words", F.posexplode("words").alias("pos", "hash"))
+    inner = inner.select("f", F.explode(F.transform(starts, lambda i: part(i, F.col("size")))).alias("key"))
+    inner = inner.groupBy("key").agg(F.max("f").alias("around"))
+    free = scored.join(inner, "key", "left").where(F.coalesce(100 * F.col("around") < absorbed * F.col("a"), F.lit(True)))
+
+    # Only phrases that may be among the first are spelled out; their text decides between equal ones.
+    strongest = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"))
+    first = free.withColumn("place", F.rank().over(strongest)).where(F.col("place") <= top).select("key", "a", "n", "cut")
+    spelled = first.join(long.select("lang", "words", key(F.col("words")).alias("key")), "key")
+    spelled = spelled.select("lang", "a", "n", "cut", "words", F.posexplode("words").alias("pos", "hash"))
     names = words.select("lang", "hash", F.col("word").cast("string").alias("word"))
-    spelled = spelled.join(sized_broadcast(names), ["lang", "hash"]).groupBy("lang", "words", "a", "n", "cut")
+    spelled = spelled.join(sized_broadcast(names, SENT_WHOLE), ["lang", "hash"]).groupBy("lang", "words", "a", "n", "cut")
     spelled = spelled.agg(F.array_join(F.sort_array(F.collect_list(F.struct("pos", "word")))["word"], " ").alias("phrase"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     ranked = spelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

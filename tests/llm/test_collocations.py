@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +68,19 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_empty_table(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_windows_end_at_the_first_rare_triple():
+    """Every pair of these six words is frequent, but hardly a triple is."""
+    words = random.Random(3).choices("abcdef", k=2000)
+    found = collocations.Texts(pa.RecordBatch.from_pydict({"lang": ["en"], "content": [" ".join(words).encode()]}))
+
+    def table(size, least):
+        keys, n = np.unique(found.phrase_keys(np.arange(len(words) - size + 1), size), return_counts=True)
+        held = np.zeros(1 << 14, np.uint64)
+        for at in (keys[n >= least] & np.uint64(64 * len(held) - 1)).tolist():
+            held[at >> 6] |= np.uint64(1 << (at & 63))
+        return held
+
+    starts = list(found.starts([table(1, 30), table(2, 30), table(3, 30)], 5))
+    assert [len(at) for at in starts] == [1999, 0, 0, 0]
