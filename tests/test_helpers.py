@@ -43,3 +43,20 @@ def test_interval_seconds_of_odd_texts(spark):
     texts = {"01:00:00": 3600, "00:00:30": 30, "00:00:00": None, "1 hour": None, "": None, None: None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", interval_seconds(F.col("t")))
     assert dict(map(tuple, rows.collect())) == texts
+
+
+def test_large_shuffles_get_more_partitions(spark):
+    """A task's share of a shuffle stays small, however few partitions the session names."""
+    small = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k",
+    }
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        assert spark.range(200_000).groupBy("id").count().rdd.getNumPartitions() > 2
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
