@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqmart.functions.joins import sized_broadcast
@@ -164,6 +164,32 @@ def first_partners(met: DataFrame) -> DataFrame:
     return ends.where("a != b").groupBy("a", "b").agg(F.count("*").alias("blocks")).where("blocks > 2").select("a", "b")
 
 
+def sketches_allow(percent: int) -> Column:
+    """Whether the sketches of the sets ``a`` and ``b`` (columns ``a_n``, ``a_s0`` and so on) allow for enough similarity."""
+    distance = sum(F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in SKETCH)
+    return distance * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
+
+
+def may_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sketches allow for enough similarity."""
+    for name in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("print").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ["n", *SKETCH])), name)
+    return pairs.where(sketches_allow(percent)).select("a", "b")
+
+
+def pairs_apart(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different ``group`` that share as many blocks as similar sets do.
+
+    The sketches are compared where two sets meet: of a large group of texts that resemble one
+    another too little, hardly any pair leaves its block.
+    """
+    side = lambda name: placed.select("key", F.col("print").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ["need", "group", "n", *SKETCH]))
+    apart = (F.col("a") < F.col("b")) & (F.col("a_group") != F.col("b_group")) & (F.greatest("a_need", "b_need") > 0)
+    need = F.max(F.greatest(F.abs("a_need"), F.abs("b_need"))).alias("need")
+    met = side("a").join(side("b"), "key").where(apart & sketches_allow(percent))
+    return met.groupBy("a", "b").agg(F.count("*").alias("blocks"), need).where("blocks >= need").select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the distinct pairs ``a``, ``b`` whose sets are similar enough, compared exactly.
 
@@ -208,14 +234,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = sets.checkpoint()
     met = meeting_sets(docs, size, percent).checkpoint()
 
-    def may_link(pairs: DataFrame) -> DataFrame:
-        """The pairs whose sketches allow for enough similarity."""
-        for name in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("print").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ["n", *SKETCH])), name)
-        distance = sum(F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in SKETCH)
-        return pairs.where(distance * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a", "b")
-
-    links = similar_pairs(may_link(first_partners(met)), sets, docs, size, percent).checkpoint()
+    links = similar_pairs(may_link(first_partners(met), sets, percent), sets, docs, size, percent).checkpoint()
     known = connected_components(links)
 
     placed = met.select("key", "print", "need").join(known, F.col("print") == F.col("node"), "left")
@@ -223,12 +242,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # Blocks whose sets are all linked by now have nothing left to compare.
     block = Window.partitionBy("key")
     placed = placed.withColumn("least", F.min("group").over(block)).withColumn("most", F.max("group").over(block))
-    placed = placed.where("least != most").drop("least", "most").checkpoint()
-    side = lambda name: placed.select("key", F.col("print").alias(name), F.col("need").alias(f"{name}_need"), F.col("group").alias(f"{name}_group"))
-    apart = (F.col("a") < F.col("b")) & (F.col("a_group") != F.col("b_group")) & (F.greatest("a_need", "b_need") > 0)
-    need = F.max(F.greatest(F.abs("a_need"), F.abs("b_need")))
-    rest = side("a").join(side("b"), "key").where(apart).groupBy("a", "b").agg(F.count("*").alias("blocks"), need.alias("need"))
-    links = links.union(similar_pairs(may_link(rest.where("blocks >= need")), sets, docs, size, percent))
+    placed = placed.where("least != most").drop("least", "most").join(sets.drop("holder"), "print").checkpoint()
+    links = links.union(similar_pairs(pairs_apart(placed, percent), sets, docs, size, percent))
 
     groups_ = connected_components(links)
     named = sets.join(groups_, F.col("print") == F.col("node"), "left").select("print", "holder", F.coalesce("component", "print").alias("component"))
