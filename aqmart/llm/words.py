@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 #: Texts are worked on in groups of about this many bytes, to bound memory.
 GROUP_BYTES = 1 << 20
+#: Spark hands texts to Python in batches of about this many bytes. By default it fills
+#: 64 MB first, which each task then holds on both sides.
+BATCH_BYTES = 4 << 20
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 _BASE = 0x9E3779B97F4A7C15
@@ -122,6 +125,10 @@ def groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 
 def as_bytes(docs: DataFrame, *columns: str, text_col: str = "text") -> DataFrame:
-    """The named columns and the text as bytes, called ``content``; a null text is empty."""
+    """The named columns and the text as bytes, called ``content``; a null text is empty.
+
+    Bounds the batches of the session at ``BATCH_BYTES``.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     content = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     return docs.select(*columns, content.alias("content"))

@@ -1,11 +1,13 @@
-"""Tables that are empty or have columns named like an operator's own."""
+"""Tables that are empty, hold long texts or have columns named like an operator's own."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from aqmart.llm import chat_format, decontaminate, language_id, parity_join, secret_scan
+from aqmart.llm.words import BATCH_BYTES, as_bytes
 
 NAMES = ["text_key", "secret_spans", "row_key", "holder", "back", "t", "i", "n", "key", "print", "row", "found", "item", "shingle"]
 PROSE = " ".join(f"word{i}" for i in range(40))
@@ -59,3 +61,15 @@ def test_long_tokens_count_wherever_their_first_digit_stands(spark):
     texts = spark.createDataFrame(list(enumerate(f"see {x} here" for x in tokens)), "doc_id long, text string").withColumn("source", F.lit("a"))
     spans = {r.doc_id: [(s.kind, s.end - s.start) for s in r.spans] for r in secret_scan.scan_secrets(texts).collect()}
     assert spans == {i: [("mixed", len(x))] for i, x in enumerate(tokens) if i == 0} | {1: [("hex", 50)]}
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    """Otherwise ten thousand long texts lie in memory at once, several times over."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    docs = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("word "), 10_000).alias("text"))
+    held = [r["size"] for r in as_bytes(docs).mapInArrow(sizes, "size long").collect()]
+    assert sum(held) >= 400 * 50_000 and max(held) < 2 * BATCH_BYTES
