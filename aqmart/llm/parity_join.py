@@ -11,8 +11,9 @@ Equal sets are one set from the start. Each set is first compared with a few oth
 it meets in several blocks, and linked sets are joined into components. After that only pairs
 from different components are compared, so a large group of near copies does not turn into
 all its pairs. Before two sets are compared exactly, most others are ruled out: similar
-sets share as many blocks as there are spare ones, and the Hamming distance of their 256-bit
-parity sketches never exceeds the number of shingles by which they differ.
+sets share as many blocks as there are spare ones, so they also meet outside the most common
+ones, and the Hamming distance of their 256-bit parity sketches never exceeds the number of
+shingles by which they differ.
 
 Words are runs without ASCII white space, A-Z in lower case. A text with fewer words than
 a shingle is one shingle; null and empty texts have none and are linked with nothing.
@@ -145,8 +146,10 @@ def meeting_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         keyed.select(F.explode("keys").alias("key"), "print", "need")
         .withColumn("low", F.min("print").over(block))
         .withColumn("high", F.max("print").over(block))
-        .withColumn("held", F.count("*").over(block))
         .where("low != high")
+        # Copies of a text in several tasks are one set.
+        .distinct()
+        .withColumn("held", F.count("*").over(block))
     )
 
 
@@ -178,16 +181,18 @@ def may_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def pairs_apart(placed: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different ``group`` that share as many blocks as similar sets do.
+    """Pairs ``a``, ``b`` of different ``group`` that may be similar enough.
 
+    Similar sets share at least ``need`` blocks. So each set leaves out all but one of these,
+    those that most sets have (``held``): the rarest block that two similar sets share stays in both.
     The sketches are compared where two sets meet: of a large group of texts that resemble one
     another too little, hardly any pair leaves its block.
     """
-    side = lambda name: placed.select("key", F.col("print").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ["need", "group", "n", *SKETCH]))
+    common_first = Window.partitionBy("print", "need").orderBy(F.desc("held"), "key")
+    rare = placed.withColumn("nth", F.row_number().over(common_first)).where(F.col("nth") >= F.abs("need"))
+    side = lambda name: rare.select("key", F.col("print").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ["need", "group", "n", *SKETCH]))
     apart = (F.col("a") < F.col("b")) & (F.col("a_group") != F.col("b_group")) & (F.greatest("a_need", "b_need") > 0)
-    need = F.max(F.greatest(F.abs("a_need"), F.abs("b_need"))).alias("need")
-    met = side("a").join(side("b"), "key").where(apart & sketches_allow(percent))
-    return met.groupBy("a", "b").agg(F.count("*").alias("blocks"), need).where("blocks >= need").select("a", "b")
+    return side("a").join(side("b"), "key").where(apart & sketches_allow(percent)).select("a", "b").distinct()
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -242,7 +247,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # Blocks whose sets are all linked by now have nothing left to compare.
     block = Window.partitionBy("key")
     placed = placed.withColumn("least", F.min("group").over(block)).withColumn("most", F.max("group").over(block))
-    placed = placed.where("least != most").drop("least", "most").join(sets.drop("holder"), "print").checkpoint()
+    placed = placed.withColumn("held", F.count("*").over(block)).where("least != most")
+    placed = placed.drop("least", "most").join(sets.drop("holder"), "print").checkpoint()
     links = links.union(similar_pairs(pairs_apart(placed, percent), sets, docs, size, percent))
 
     groups_ = connected_components(links)
